@@ -1,0 +1,17 @@
+"""Plain-SQL statements of what the plans compute, for checking them against an
+independent engine (DuckDB) over the same tables registered as views.
+
+A statement may include another with ``@name@``; it is inlined as a subquery.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_INCLUDE = re.compile(r"@([a-z_]+)@")
+
+
+def reference_sql(name: str) -> str:
+    text = files("tidyframe.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
