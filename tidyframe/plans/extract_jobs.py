@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyframe.operators.columns import normalize_column_names, trim_strings
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
 from tidyframe.operators.typing import parse_dates, parse_doubles, parse_ints
-from tidyframe.plans import cleaning, merging
+from tidyframe.plans import cleaning, merging, reports
 from tidyframe.plans.specs import LICENSES, OWNERS
 from tidyframe.sources.extracts import read_licenses, read_owners
 
@@ -111,3 +111,82 @@ def left_join_on_key(spark: SparkSession, folder: str) -> DataFrame:
 def coalescing_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Clean owners left-joined to clean licenses, filling shared columns from the licenses."""
     return merging.owner_licenses(clean_owners(spark, folder), clean_licenses(spark, folder))
+
+
+# Reports over the clean tables and the merge.
+
+
+def license_owner_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How well licenses match owners, in one row of counts."""
+    return reports.license_owner_match_summary(clean_licenses(spark, folder), clean_owners(spark, folder))
+
+
+def merged_fanout_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per license account: license rows, owner rows and the merged rows they yield."""
+    return reports.merged_fanout_by_account(clean_licenses(spark, folder), clean_owners(spark, folder))
+
+
+def top_accounts_by_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty accounts yielding the most merged rows."""
+    return reports.top_accounts_by_fanout(merged_fanout_by_account(spark, folder), 20)
+
+
+def licenses_per_owner_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owner display name: distinct licenses and accounts in the merge."""
+    return reports.licenses_per_owner_name(clean_licenses(spark, folder), clean_owners(spark, folder))
+
+
+def approx_distinct_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct license ids and accounts in the merge."""
+    return reports.approx_distinct_licenses(license_owners(spark, folder))
+
+
+def approx_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts holding at least one percent of the clean license rows."""
+    return reports.heavy_accounts(clean_licenses(spark, folder), 0.01)
+
+
+def conflicting_license_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """License ids still on more than one clean license row."""
+    return reports.conflicting_license_ids(clean_licenses(spark, folder))
+
+
+def ownerless_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean license rows whose account has no owner on file."""
+    return reports.ownerless_licenses(clean_licenses(spark, folder), clean_owners(spark, folder))
+
+
+def owners_without_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean owner rows whose account holds no clean license."""
+    return reports.owners_without_licenses(clean_owners(spark, folder), clean_licenses(spark, folder))
+
+
+def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each extract at each cleaning stage."""
+    raw_owners = read_owners(spark, folder)
+    raw_licenses = read_licenses(spark, folder)
+    return reports.cleaning_loss_report(
+        raw_owners,
+        cleaning.clean_owners(raw_owners),
+        cleaning.typed_licenses(raw_licenses),
+        cleaning.clean_licenses(raw_licenses),
+    )
+
+
+def unparseable_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed license column: present values and those typing turned into NULL."""
+    return reports.unparseable_values(_trimmed_licenses(spark, folder))
+
+
+def clean_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per column of the clean owners and clean licenses."""
+    return reports.null_profile(
+        {"business_owners": clean_owners(spark, folder), "business_licenses": clean_licenses(spark, folder)}
+    )
+
+
+def header_collision_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw headers of either extract that clean to the same column name."""
+    return reports.header_collision_report(
+        spark, {"licenses": read_licenses(spark, folder), "owners": read_owners(spark, folder)}
+    )
