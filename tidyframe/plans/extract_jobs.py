@@ -15,7 +15,8 @@ from tidyframe.operators.rows import dedupe_rows, drop_null_keys
 from tidyframe.operators.typing import parse_dates, parse_doubles, parse_ints
 from tidyframe.plans import cleaning, merging, reports
 from tidyframe.plans.specs import LICENSES, OWNERS
-from tidyframe.sources.extracts import read_licenses, read_owners
+from tidyframe.sources import api_log
+from tidyframe.sources.extracts import read_api_pages, read_licenses, read_owners
 
 
 def _trimmed_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,3 +191,31 @@ def header_collision_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.header_collision_report(
         spark, {"licenses": read_licenses(spark, folder), "owners": read_owners(spark, folder)}
     )
+
+
+# The logged API page responses.
+
+
+def fetch_owner_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Owner records delivered by complete paging runs of the owners endpoint."""
+    return api_log.delivered_records(read_api_pages(spark, folder), "owners", api_log.OWNER_FIELDS)
+
+
+def fetch_license_records(spark: SparkSession, folder: str) -> DataFrame:
+    """License records delivered by complete paging runs of the licenses endpoint."""
+    return api_log.delivered_records(read_api_pages(spark, folder), "licenses", api_log.LICENSE_FIELDS)
+
+
+def paged_json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-null record field over complete paging runs of both endpoints."""
+    return api_log.record_fields(read_api_pages(spark, folder))
+
+
+def api_page_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per complete run: records delivered and how many of them were distinct."""
+    return api_log.run_overlap(read_api_pages(spark, folder))
+
+
+def api_fetch_runs_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per paging run: endpoint, pages, records, time span and outcome."""
+    return api_log.runs_summary(read_api_pages(spark, folder))

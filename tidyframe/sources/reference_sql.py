@@ -1,0 +1,14 @@
+"""Plain-SQL statements of what the source readers compute, for checking them
+against an independent engine (DuckDB); ``@name@`` inlines another statement."""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_INCLUDE = re.compile(r"@([a-z_]+)@")
+
+
+def reference_sql(name: str) -> str:
+    text = files("tidyframe.sources").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
