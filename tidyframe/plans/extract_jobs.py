@@ -13,10 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyframe.operators.columns import normalize_column_names, trim_strings
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
 from tidyframe.operators.typing import parse_dates, parse_doubles, parse_ints
-from tidyframe.plans import cleaning, merging, reports
+from tidyframe.operators.checks import enforce, gate_summary, not_null_report
+from tidyframe.plans import cleaning, merging, reports, snapshot
 from tidyframe.plans.specs import LICENSES, OWNERS
 from tidyframe.sources import api_log
-from tidyframe.sources.extracts import read_api_pages, read_licenses, read_owners
+from tidyframe.sources.extracts import (
+    LICENSE_EXTRACT,
+    extract_path,
+    read_api_pages,
+    read_licenses,
+    read_owners,
+)
+from tidyframe.sources.parquet import read_parquet, write_parquet_overwrite
+from tidyframe.storage import new_location
 
 
 def _trimmed_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,3 +228,82 @@ def api_page_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
 def api_fetch_runs_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One line per paging run: endpoint, pages, records, time span and outcome."""
     return api_log.runs_summary(read_api_pages(spark, folder))
+
+
+# Parquet datasets, publishing and validation.
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses extract read back with its own stored schema."""
+    return read_parquet(spark, extract_path(folder, LICENSE_EXTRACT))
+
+
+def rejected_license_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """License rows the key filter drops, with the reason, written to a quarantine dataset."""
+    target = quarantine or f"{new_location(spark, 'quarantine')}/rejected_license_rows"
+    write_parquet_overwrite(reports.rejected_license_rows(read_licenses(spark, folder)), target)
+    return read_parquet(spark, target)
+
+
+def _written_snapshot(spark: SparkSession, folder: str, strict_name: bool = False) -> dict[str, str]:
+    base = new_location(spark, "snapshot")
+    return snapshot.write_snapshot(spark, read_owners(spark, folder), read_licenses(spark, folder), base, strict_name)
+
+
+def publish_snapshot(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The daily job: write the five datasets, validate them, return the merge as written."""
+    target = base or new_location(spark, "snapshot")
+    paths = snapshot.publish_snapshot(spark, read_owners(spark, folder), read_licenses(spark, folder), target)
+    return read_parquet(spark, paths[snapshot.MERGED])
+
+
+def script_snapshot(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The standalone variant: strict display names, no validation; returns the merge as written."""
+    target = base or new_location(spark, "snapshot")
+    paths = snapshot.script_snapshot(spark, read_owners(spark, folder), read_licenses(spark, folder), target)
+    return read_parquet(spark, paths[snapshot.MERGED])
+
+
+def publish_snapshot_atomic(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Publish through the manifest so readers only ever see whole, validated runs."""
+    target = base or new_location(spark, "published")
+    snapshot.publish_snapshot_atomic(spark, read_owners(spark, folder), read_licenses(spark, folder), target)
+    current = snapshot.current_snapshot(spark, target)
+    return read_parquet(spark, current[snapshot.MERGED])
+
+
+def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The five written datasets with their locations, row counts and column counts."""
+    return snapshot.catalog(spark, _written_snapshot(spark, folder))
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check on the five datasets a run writes."""
+    return snapshot.validate_snapshot(spark, _written_snapshot(spark, folder))
+
+
+def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail with every failed check listed, or return one row saying the run validated."""
+    report = snapshot.validate_snapshot(spark, _written_snapshot(spark, folder))
+    enforce(report)
+    return gate_summary(report)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts in the key columns of the raw, clean and merged license data and clean owners."""
+    raw_licenses = read_licenses(spark, folder)
+    return not_null_report(
+        spark,
+        {
+            snapshot.LICENSES: clean_licenses(spark, folder),
+            snapshot.MERGED: license_owners(spark, folder),
+            snapshot.RAW_LICENSES: raw_licenses,
+            snapshot.OWNERS: clean_owners(spark, folder),
+        },
+        {
+            snapshot.LICENSES: ["account_number", "license_id"],
+            snapshot.MERGED: ["account_number", "license_id"],
+            snapshot.RAW_LICENSES: ["account_number", "license_id"],
+            snapshot.OWNERS: ["account_number"],
+        },
+    )
