@@ -1,0 +1,16 @@
+"""Plain-SQL statements of what the check operators compute on the daily tables;
+``@name@`` inlines a statement of :mod:`tidyframe.plans`."""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+from tidyframe.plans.reference_sql import reference_sql as plan_sql
+
+_INCLUDE = re.compile(r"@([a-z_]+)@")
+
+
+def reference_sql(name: str) -> str:
+    text = files("tidyframe.operators").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: plan_sql(m.group(1)), text)
