@@ -27,12 +27,16 @@ def header_collisions(headers: list[str]) -> dict[str, list[str]]:
     return {name: sorted(raw) for name, raw in groups.items() if len(raw) > 1}
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim U+0020 padding from every string column; other columns, names and order stay."""
+def trim_strings(df: DataFrame, already_trimmed: tuple[str, ...] = ()) -> DataFrame:
+    """Trim U+0020 padding from every string column; other columns, names and order stay.
+
+    Columns listed in ``already_trimmed`` are passed through (trimming is idempotent,
+    so this only saves work).
+    """
     return df.select(
         [
             trim_spaces(column(field.name)).alias(field.name)
-            if isinstance(field.dataType, StringType)
+            if isinstance(field.dataType, StringType) and field.name not in already_trimmed
             else column(field.name)
             for field in df.schema.fields
         ]

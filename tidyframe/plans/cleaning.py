@@ -52,18 +52,23 @@ def with_display_name(df: DataFrame, spec: TableSpec = OWNERS, strict: bool = Fa
     return df.withColumn(spec.display_column, build(last, first, middle))
 
 
-def clean_owners(raw: DataFrame, spec: TableSpec = OWNERS, strict_name: bool = False) -> DataFrame:
-    """Clean an owners extract; see the module docstring for the steps."""
+def named_owners(raw: DataFrame, spec: TableSpec = OWNERS, strict_name: bool = False) -> DataFrame:
+    """Owners with text key, title-cased names, display name, trimmed text and clean headers."""
+    done = (raw_column(raw, spec.key), *[raw_column(raw, n) for n in spec.name_parts], spec.display_column)
     return (
         raw.transform(key_to_string, spec)
         .transform(title_case_names, spec)
         .transform(with_display_name, spec, strict_name)
-        .transform(trim_strings)
+        .transform(trim_strings, done)
         .transform(normalize_column_names)
-        .transform(dedupe_rows)
     )
 
 
+def clean_owners(raw: DataFrame, spec: TableSpec = OWNERS, strict_name: bool = False) -> DataFrame:
+    """Clean an owners extract; see the module docstring for the steps."""
+    return named_owners(raw, spec, strict_name).transform(dedupe_rows)
+
+
 def typed_licenses(raw: DataFrame, spec: TableSpec = LICENSES) -> DataFrame:
     """Trimmed, renamed and typed licenses, before the key filter and deduplication."""
     return (
