@@ -307,3 +307,16 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
             snapshot.OWNERS: ["account_number"],
         },
     )
+
+
+# Further reports on the license data.
+
+
+def latest_license_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row of each license id: the one with the latest status change."""
+    return reports.latest_license_status(clean_licenses(spark, folder))
+
+
+def api_extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """License ids delivered by complete API runs compared with the clean extract's."""
+    return reports.api_extract_reconciliation(fetch_license_records(spark, folder), clean_licenses(spark, folder))

@@ -13,5 +13,10 @@ _INCLUDE = re.compile(r"@([a-z_]+)@")
 
 
 def reference_sql(name: str) -> str:
-    text = files("tidyframe.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
+    """The statement ``name``; one of the source readers' statements when the plans have none."""
+    own = files("tidyframe.plans").joinpath(f"{name}.sql")
+    if not own.is_file():
+        from tidyframe.sources.reference_sql import reference_sql as source_sql
+
+        return source_sql(name)
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), own.read_text(encoding="utf-8"))

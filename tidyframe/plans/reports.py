@@ -275,3 +275,44 @@ def rejected_license_rows(raw: DataFrame, spec: TableSpec = LICENSES) -> DataFra
             F.when(bad_id, F.lit("bad_license_id")),
         ).alias("reason"),
     )
+
+
+def latest_license_status(licenses: DataFrame, order_by: str = "license_status_change_date") -> DataFrame:
+    """One row per license id: its row with the latest status change.
+
+    A license re-sent with a new status leaves several clean rows under one id;
+    this keeps the one whose ``order_by`` date is latest (NULL dates lose), with
+    the remaining columns breaking ties so the choice is deterministic. The
+    maximum of a struct is a partial aggregate, so only one row per license id
+    and task crosses the shuffle.
+    """
+    others = [c for c in licenses.columns if c not in ("license_id", order_by)]
+    best = F.max(F.struct(column(order_by).alias("__order"), *[column(c) for c in others])).alias("best")
+    latest = licenses.groupBy("license_id").agg(best)
+    picked = {c: F.col(f"best.`{c}`") for c in others}
+    picked[order_by] = F.col("best.__order")
+    picked["license_id"] = F.col("license_id")
+    return latest.select(*[picked[c].alias(c) for c in licenses.columns])
+
+
+def api_extract_reconciliation(api_license_ids: DataFrame, licenses: DataFrame) -> DataFrame:
+    """Compare the license ids the API delivered with those of the clean extract.
+
+    ``api_license_ids`` holds a text ``license_id`` column; it is typed with the
+    extract's int rule before comparing. One row: distinct ids on each side, in
+    both, and on one side only. Both sides are reduced to distinct ids (partial
+    aggregates) before the full outer join.
+    """
+    api = api_license_ids.select(parse_int(F.col("license_id")).alias("license_id")).where(
+        F.col("license_id").isNotNull()
+    ).distinct().withColumn("in_api", F.lit(True))
+    extract = licenses.select("license_id").distinct().withColumn("in_extract", F.lit(True))
+    both = api.join(extract, "license_id", "full_outer")
+    in_api, in_extract = F.col("in_api").isNotNull(), F.col("in_extract").isNotNull()
+    return both.agg(
+        F.count_if(in_api).cast("bigint").alias("api_license_ids"),
+        F.count_if(in_extract).cast("bigint").alias("extract_license_ids"),
+        F.count_if(in_api & in_extract).cast("bigint").alias("in_both"),
+        F.count_if(in_api & ~in_extract).cast("bigint").alias("only_in_api"),
+        F.count_if(~in_api & in_extract).cast("bigint").alias("only_in_extract"),
+    )
