@@ -147,8 +147,15 @@ def licenses_per_owner_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct license ids and accounts in the merge."""
-    return reports.approx_distinct_licenses(license_owners(spark, folder))
+    """Estimated distinct license ids and accounts in the merge.
+
+    The merge is a left join from the clean licenses: it keeps every license row
+    and takes both columns from it, so its distinct values are those of the clean
+    licenses, which deduplication took from the keyed rows without removing any
+    value. The sketch therefore reads the keyed rows directly: one scan, and a
+    shuffle of one sketch per task, instead of the deduplication and the fan-out.
+    """
+    return reports.approx_distinct_licenses(cleaning.keyed_licenses(read_licenses(spark, folder)))
 
 
 def approx_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
