@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **dialect: str
+) -> DataFrame:
     """Headered CSV in the default dialect; column types inferred unless a schema is given.
 
     Inference makes a pass over the data and may turn a key such as ``007`` into
-    the number 7; pass a schema with a string key to keep keys as written.
-    Short rows are padded with NULL, long rows truncated.
+    the number 7; pass a schema with a string key to keep keys as written. The
+    default dialect escapes quotes with a backslash and reads one line per
+    record; pass reader options (``escape='"'``, ``multiLine=True``, ...) for
+    files written otherwise. Short rows are padded with NULL, long rows truncated.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).options(**dialect)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
