@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -125,14 +126,12 @@ def with_retries(run: Callable[[], T], retries: int = 3, delay_seconds: float =
     Every dataset write replaces its folder, so a rerun leaves the same datasets
     as one uninterrupted run, whatever a stopped attempt left behind.
     """
-    for attempt in range(retries + 1):
+    for _ in range(retries):
         try:
             return run()
         except Exception:
-            if attempt == retries:
-                raise
             time.sleep(delay_seconds)
-    raise AssertionError("unreachable")
+    return run()
 
 
 def catalog(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -148,10 +147,7 @@ def catalog(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
                 F.lit(len(df.columns)).cast("int").alias("columns"),
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def publish_snapshot_from_csv(spark: SparkSession, owners_csv: str, licenses_csv: str, base: str) -> dict[str, str]:
