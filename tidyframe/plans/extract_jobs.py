@@ -180,14 +180,7 @@ def owners_without_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each extract at each cleaning stage."""
-    raw_owners = read_owners(spark, folder)
-    raw_licenses = read_licenses(spark, folder)
-    return reports.cleaning_loss_report(
-        raw_owners,
-        cleaning.clean_owners(raw_owners),
-        cleaning.typed_licenses(raw_licenses),
-        cleaning.clean_licenses(raw_licenses),
-    )
+    return reports.cleaning_loss_report(read_owners(spark, folder), read_licenses(spark, folder))
 
 
 def unparseable_values_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidyframe.functions.parsing import parse_date, parse_double, parse_int
 from tidyframe.functions.text import column
 from tidyframe.operators.columns import header_collisions, normalize_column_names, trim_strings
+from tidyframe.plans.cleaning import named_owners, typed_licenses
 from tidyframe.plans.specs import LICENSES, TableSpec
 
 KEY = LICENSES.key
@@ -71,19 +72,20 @@ def license_owner_match_summary(
     lrows = F.coalesce(F.col("license_rows"), F.lit(0))
     orows = F.coalesce(F.col("owner_rows"), F.lit(0))
     distinct_ids = licenses.agg(F.count_distinct(column(license_id))).scalar()
-    return both.agg(
+    summed = both.agg(
         F.sum(lrows).alias("license_rows"),
         F.sum(lrows * F.greatest(F.lit(1), orows)).alias("merged_rows"),
         F.sum(F.when(orows > 0, lrows).otherwise(0)).alias("matched_license_rows"),
         F.sum(F.when(orows == 0, lrows).otherwise(0)).alias("unmatched_license_rows"),
         F.sum(orows).alias("owner_rows"),
         F.sum(F.when(lrows == 0, orows).otherwise(0)).alias("unmatched_owner_rows"),
-    ).select(
+    ).withColumn("license_ids", distinct_ids)
+    return summed.select(
         F.coalesce(F.col("license_rows"), F.lit(0)).cast("bigint").alias("license_rows"),
-        distinct_ids.alias("license_ids"),
+        F.col("license_ids"),
         F.coalesce(F.col("merged_rows"), F.lit(0)).cast("bigint").alias("merged_rows"),
         # Every license row survives a left join, so the merge holds the same ids.
-        distinct_ids.alias("merged_license_ids"),
+        F.col("license_ids").alias("merged_license_ids"),
         F.coalesce(F.col("matched_license_rows"), F.lit(0)).cast("bigint").alias("matched_license_rows"),
         F.coalesce(F.col("unmatched_license_rows"), F.lit(0)).cast("bigint").alias("unmatched_license_rows"),
         F.coalesce(F.col("owner_rows"), F.lit(0)).cast("bigint").alias("owner_rows"),
@@ -160,31 +162,46 @@ def owners_without_licenses(owners: DataFrame, licenses: DataFrame, key: str = K
     return owners.join(licenses.select(key).distinct(), key, "left_anti").select(*owners.columns)
 
 
-def _stage_count(df: DataFrame, dataset: str, stage: str, where: Column | None = None) -> DataFrame:
-    rows = F.count(F.lit(1)) if where is None else F.count_if(where)
-    return df.agg(rows.alias("rows")).select(
-        F.lit(dataset).alias("dataset"), F.lit(stage).alias("stage"), F.col("rows").cast("bigint")
+def _distinct_rows(df: DataFrame, where: Column | None = None) -> Column:
+    """The number of distinct whole rows (NULL equal to NULL), optionally among rows matching ``where``.
+
+    A struct of all columns is never NULL, so no row is skipped for holding NULLs.
+    """
+    row = F.struct(*[column(c) for c in df.columns])
+    return F.count_distinct(row if where is None else F.when(where, row))
+
+
+def _stages(dataset: str, counts: DataFrame, stages: list[str]) -> DataFrame:
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(dataset).alias("dataset"), F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows"))
+                    for s in stages
+                ]
+            )
+        )
     )
 
 
-def cleaning_loss_report(
-    raw_owners: DataFrame,
-    clean_owners: DataFrame,
-    typed_licenses: DataFrame,
-    clean_licenses: DataFrame,
-    spec: TableSpec = LICENSES,
-) -> DataFrame:
-    """Rows per extract at each cleaning stage: raw, keyed (licenses only) and clean."""
+def cleaning_loss_report(raw_owners: DataFrame, raw_licenses: DataFrame, spec: TableSpec = LICENSES) -> DataFrame:
+    """Rows per extract at each cleaning stage: raw, keyed (licenses only) and clean.
+
+    Each extract is scanned and cleaned once: one aggregate counts its rows, its
+    keyed rows and its distinct cleaned rows, which are exactly the rows the
+    recipe's deduplication keeps.
+    """
+    owners = named_owners(raw_owners)
+    owner_counts = owners.agg(F.count(F.lit(1)).alias("raw"), _distinct_rows(owners).alias("clean"))
+    typed = typed_licenses(raw_licenses, spec)
     keyed = reduce(lambda a, b: a & b, [column(k).isNotNull() for k in spec.required])
-    return reduce(
-        DataFrame.unionByName,
-        [
-            _stage_count(raw_owners, "owners", "raw"),
-            _stage_count(clean_owners, "owners", "clean"),
-            _stage_count(typed_licenses, "licenses", "raw"),
-            _stage_count(typed_licenses, "licenses", "keyed", keyed),
-            _stage_count(clean_licenses, "licenses", "clean"),
-        ],
+    license_counts = typed.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(keyed).alias("keyed"),
+        _distinct_rows(typed, keyed).alias("clean"),
+    )
+    return _stages("owners", owner_counts, ["raw", "clean"]).unionByName(
+        _stages("licenses", license_counts, ["raw", "keyed", "clean"])
     )
 
 
