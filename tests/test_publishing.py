@@ -76,3 +76,26 @@ def test_rerun_after_a_stopped_run_leaves_one_clean_snapshot(spark, tmp_path):
     snapshot.publish_snapshot(spark, owners, licenses, base)
     merged = read_parquet(spark, paths[snapshot.MERGED])
     assert merged.count() == 2 and "full_name" in merged.columns
+
+
+def test_catalog_lists_what_was_written(spark, tmp_path):
+    owners, licenses = _inputs(spark)
+    base = str(tmp_path / "snap")
+    paths = snapshot.write_snapshot(spark, owners, licenses, base)
+    rows = {r.dataset: (r.location, r.rows, r.columns) for r in snapshot.catalog(spark, paths).collect()}
+    assert rows[snapshot.RAW_OWNERS] == (f"{base}/{snapshot.RAW_OWNERS}", 2, 6)
+    assert rows[snapshot.RAW_LICENSES] == (f"{base}/{snapshot.RAW_LICENSES}", 3, 4)
+    assert rows[snapshot.OWNERS][1:] == (2, 7)
+    assert rows[snapshot.LICENSES][1:] == (2, 4)
+    assert rows[snapshot.MERGED][1:] == (2, 8)
+
+
+def test_rejected_rows_are_quarantined(spark, tmp_path, data_root):
+    from tidyframe.plans import extract_jobs
+
+    target = str(tmp_path / "quarantine")
+    returned = extract_jobs.rejected_license_rows(spark, f"{data_root}/sf0.001", target)
+    stored = read_parquet(spark, target)
+    assert returned.count() == stored.count() > 0
+    reasons = {r.reason for r in stored.select("reason").distinct().collect()}
+    assert reasons <= {"no_account", "bad_license_id", "no_account,bad_license_id"}
