@@ -87,7 +87,7 @@ def test_catalog_lists_what_was_written(spark, tmp_path):
     assert rows[snapshot.RAW_LICENSES] == (f"{base}/{snapshot.RAW_LICENSES}", 3, 4)
     assert rows[snapshot.OWNERS][1:] == (2, 7)
     assert rows[snapshot.LICENSES][1:] == (2, 4)
-    assert rows[snapshot.MERGED][1:] == (2, 8)
+    assert rows[snapshot.MERGED][1:] == (2, 9)
 
 
 def test_rejected_rows_are_quarantined(spark, tmp_path, data_root):
