@@ -12,6 +12,7 @@ from tidyframe.operators.checks import (
     readable_report,
     required_columns_report,
     validation_report,
+    validation_summary,
 )
 from tidyframe.operators.columns import HeaderCollisionError, header_collisions, normalize_column_names
 from tidyframe.plans import cleaning, snapshot
@@ -78,6 +79,9 @@ def test_validation_report_and_gate(spark, tmp_path):
     failed = {(r.dataset, r.check, r.column_name) for r in report.where("not passed").collect()}
     assert failed == {("bad", "not_null", "license_id"), ("absent", "supplied", None)}
     assert report.where("dataset = 'absent'").count() == 1
+    nested = validation_summary(report)
+    assert nested["validated"] is False and sorted(nested["validated_datasets"]) == ["bad", "good"]
+    assert nested["results"]["good"] == {"exists": True, "readable": True, "not_empty": True, "column_count": 2}
     summary = gate_summary(report).collect()[0]
     assert (summary.validated, summary.failed_checks, summary.datasets) == (False, 2, 3)
     with pytest.raises(ValidationError) as error:

@@ -90,3 +90,16 @@ def test_no_python_in_the_plan(spark, expr):
     column = expr(F.col("a"), F.col("b"), F.col("c")) if expr is display_name else expr(F.col("a"))
     plan = df.select(column)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_dates_do_not_depend_on_the_parser_policy(spark):
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+        assert one_column(spark, ["02/30/2020", "02/29/2020", "13/01/2020"], parse_date) == [
+            None,
+            date(2020, 2, 29),
+            None,
+        ]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)

@@ -27,7 +27,16 @@ NEG_INF_SHAPE = r"^(?i)-inf(inity)?$"
 
 
 def parse_date(col: Column, fmt: str = DATE_FORMAT, shape: str = DATE_SHAPE) -> Column:
-    """A date when the text has exactly the expected shape and names a real day, else NULL."""
+    """A date when the text has exactly the expected shape and names a real day, else NULL.
+
+    For the default ``MM/dd/yyyy`` the checked text is rearranged to ``yyyy-MM-dd``
+    and cast, which uses Spark's own date parser: it rejects days that do not
+    exist whatever ``spark.sql.legacy.timeParserPolicy`` says. Other formats go
+    through ``try_to_date``.
+    """
+    if fmt == DATE_FORMAT and shape == DATE_SHAPE:
+        iso = F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 1, 2), F.lit("-"), F.substring(col, 4, 2))
+        return F.when(col.rlike(shape), iso.try_cast("date"))
     return F.when(col.rlike(shape), F.try_to_date(col, fmt))
 
 
