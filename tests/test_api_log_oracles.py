@@ -4,7 +4,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tidyframe.plans import extract_jobs as jobs
-from tidyframe.sources.reference_sql import reference_sql
+from tidyframe.reference_sql import reference_sql
 
 CASES = [
     (jobs.fetch_owner_records, "api_owner_records"),
