@@ -320,3 +320,8 @@ def latest_license_status(spark: SparkSession, folder: str) -> DataFrame:
 def api_extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """License ids delivered by complete API runs compared with the clean extract's."""
     return reports.api_extract_reconciliation(fetch_license_records(spark, folder), clean_licenses(spark, folder))
+
+
+def license_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each license id's statuses in change-date order, with the date the next began."""
+    return reports.license_status_history(clean_licenses(spark, folder))

@@ -333,3 +333,23 @@ def api_extract_reconciliation(api_license_ids: DataFrame, licenses: DataFrame)
         F.count_if(in_api & ~in_extract).cast("bigint").alias("only_in_api"),
         F.count_if(~in_api & in_extract).cast("bigint").alias("only_in_extract"),
     )
+
+
+def license_status_history(licenses: DataFrame, changed: str = "license_status_change_date") -> DataFrame:
+    """Per license id, each status it held in change-date order, with the date the next began.
+
+    Rows are first reduced to distinct (license id, status, change date), so a
+    license's window holds one row per status change however many copies or
+    re-sent rows the extract carried. A NULL change date sorts first.
+    """
+    steps = licenses.select("license_id", "license_status", changed).where(
+        F.col("license_status").isNotNull()
+    ).distinct()
+    order = Window.partitionBy("license_id").orderBy(F.col(changed).asc_nulls_first(), F.col("license_status"))
+    return steps.select(
+        "license_id",
+        F.row_number().over(order).alias("seq"),
+        "license_status",
+        F.col(changed).alias("status_changed"),
+        F.lead(changed).over(order).alias("next_change"),
+    )
