@@ -94,3 +94,16 @@ def test_published_snapshot_from_csv(spark, files, tmp_path):
     merged = read_parquet(spark, paths[snapshot.MERGED])
     assert merged.columns == MERGED_COLUMNS
     assert _project(merged.collect()) == EXPECTED
+
+
+def test_one_padded_owner_key_makes_inferred_keys_decimal(spark, tmp_path):
+    # Made-up owners file: the second key carries a leading space.
+    path = tmp_path / "owners.csv"
+    path.write_text("Account Number,Owner First Name,Owner Middle Initial,Owner Last Name\n1,A,,B\n 2,C,,D\n")
+    inferred = cleaning.clean_owners(read_csv_inferred(spark, str(path)))
+    assert sorted(r.account_number for r in inferred.collect()) == ["1.0", "2.0"]
+    typed = cleaning.clean_owners(
+        read_csv_inferred(spark, str(path), schema="`Account Number` string, `Owner First Name` string, "
+                          "`Owner Middle Initial` string, `Owner Last Name` string")
+    )
+    assert sorted(r.account_number for r in typed.collect()) == ["1", "2"]

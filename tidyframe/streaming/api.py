@@ -50,15 +50,14 @@ def release_complete_runs(state: str, sink: str):
         pages = arrived if earlier is None else arrived.unionByName(earlier.join(touched, "fetch_id", "left_semi"))
         pages = api_log.unique_pages(pages)
 
-        complete = api_log.run_status(pages).where("complete")
+        complete = api_log.run_status(pages).where("complete").select("fetch_id", "short_at")
         emitted = _earlier(spark, emitted_base, batch_id)
         if emitted is not None:
-            complete = complete.join(emitted, "fetch_id", "left_anti")
-        complete.select("fetch_id").write.mode("overwrite").parquet(_partition(emitted_base, batch_id))
+            complete = complete.join(emitted.select("fetch_id"), "fetch_id", "left_anti")
+        complete.write.mode("overwrite").parquet(_partition(emitted_base, batch_id))
         released = spark.read.parquet(_partition(emitted_base, batch_id))
 
-        ready = complete.join(released, "fetch_id", "left_semi")
-        records = api_log.fields_of_pages(api_log.pages_of_runs(pages, ready))
+        records = api_log.fields_of_pages(api_log.pages_of_runs(pages, released))
         records.write.mode("overwrite").parquet(_partition(sink, batch_id))
 
     return process
