@@ -1,4 +1,7 @@
-"""Column rules on hand-picked values, including the surprising ones."""
+"""Column rules on hand-picked values, including the surprising ones.
+
+Every name, date and number below is made up for the tests.
+"""
 
 import math
 from datetime import date
