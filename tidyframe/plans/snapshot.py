@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from collections.abc import Callable
 from typing import TypeVar
@@ -50,17 +51,26 @@ def locations(base: str) -> dict[str, str]:
     return {name: f"{base.rstrip('/')}/{name}" for name in DATASETS}
 
 
+def _write_together(writes: list[tuple[DataFrame, str]]) -> None:
+    """Submit independent writes as concurrent Spark jobs and wait for all; the first failure raises."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write_parquet_overwrite, df, path) for df, path in writes]:
+            future.result()
+
+
 def write_snapshot(
     spark: SparkSession, raw_owners: DataFrame, raw_licenses: DataFrame, base: str, strict_name: bool = False
 ) -> dict[str, str]:
-    """Write the five datasets under ``base``, each replacing what its folder held."""
+    """Write the five datasets under ``base``, each replacing what its folder held.
+
+    The owners and licenses layers do not depend on each other, so each pair is
+    written as two concurrent jobs; the merge waits for both clean tables.
+    """
     paths = locations(base)
-    write_parquet_overwrite(raw_owners, paths[RAW_OWNERS])
-    write_parquet_overwrite(raw_licenses, paths[RAW_LICENSES])
+    _write_together([(raw_owners, paths[RAW_OWNERS]), (raw_licenses, paths[RAW_LICENSES])])
     owners = cleaning.clean_owners(read_parquet(spark, paths[RAW_OWNERS]), strict_name=strict_name)
     licenses = cleaning.clean_licenses(read_parquet(spark, paths[RAW_LICENSES]))
-    write_parquet_overwrite(owners, paths[OWNERS])
-    write_parquet_overwrite(licenses, paths[LICENSES])
+    _write_together([(owners, paths[OWNERS]), (licenses, paths[LICENSES])])
     merged = merging.license_owners(read_parquet(spark, paths[LICENSES]), read_parquet(spark, paths[OWNERS]))
     write_parquet_overwrite(merged, paths[MERGED])
     return paths
