@@ -13,7 +13,7 @@ from tidyframe.operators.columns import (
 )
 from tidyframe.operators.joins import coalescing_merge, left_join_on_key
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
-from tidyframe.operators.typing import parse_dates, parse_doubles, parse_ints
+from tidyframe.operators.casting import parse_dates, parse_doubles, parse_ints
 
 __all__ = [
     "HeaderCollisionError",

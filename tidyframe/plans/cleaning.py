@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidyframe.functions.text import column, display_name, key_text, strict_display_name, title_case
 from tidyframe.operators.columns import normalize_column_names, normalized_name, trim_strings
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
-from tidyframe.operators.typing import parse_dates, parse_doubles, parse_ints
+from tidyframe.operators.casting import parse_dates, parse_doubles, parse_ints
 from tidyframe.plans.specs import LICENSES, OWNERS, TableSpec
 
 

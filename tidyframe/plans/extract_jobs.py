@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyframe.operators.columns import normalize_column_names, trim_strings
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
-from tidyframe.operators.typing import parse_dates, parse_doubles, parse_ints
+from tidyframe.operators.casting import parse_dates, parse_doubles, parse_ints
 from tidyframe.operators.checks import enforce, gate_summary, not_null_report
 from tidyframe.plans import cleaning, merging, reports, snapshot
 from tidyframe.plans.specs import LICENSES, OWNERS
