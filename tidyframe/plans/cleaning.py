@@ -81,8 +81,15 @@ def typed_licenses(raw: DataFrame, spec: TableSpec = LICENSES) -> DataFrame:
 
 
 def keyed_licenses(raw: DataFrame, spec: TableSpec = LICENSES) -> DataFrame:
-    """Typed licenses that carry both keys; repeated rows still present."""
-    return typed_licenses(raw, spec).transform(drop_null_keys, list(spec.required))
+    """Typed licenses that carry both keys; repeated rows still present.
+
+    A key that is NULL after trimming or typing was NULL or unusable as read, so
+    the raw keys' NULL tests are applied first as well: they reach the Parquet
+    reader as pushed filters, and rows without keys are dropped before the other
+    columns are trimmed and typed. The exact test still runs after typing.
+    """
+    present = drop_null_keys(raw, [raw_column(raw, key) for key in spec.required])
+    return typed_licenses(present, spec).transform(drop_null_keys, list(spec.required))
 
 
 def clean_licenses(raw: DataFrame, spec: TableSpec = LICENSES) -> DataFrame:
