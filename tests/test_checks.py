@@ -146,3 +146,13 @@ def test_license_recipe_skips_absent_typed_columns(spark):
     df = _table(spark, [(" 10 ", "1", "01/05/2020")], "`LICENSE ID` string, `ACCOUNT NUMBER` string, `DATE ISSUED` string")
     out = cleaning.clean_licenses(df)
     assert out.dtypes == [("license_id", "int"), ("account_number", "string"), ("date_issued", "date")]
+
+
+def test_single_line_mode_refuses_a_value_with_a_line_break(spark, tmp_path):
+    # Made-up rows for the test.
+    (tmp_path / "ok.csv").write_text('A,B\n1,"x, y"\n2,z\n')
+    rows = [tuple(r) for r in read_csv_strict(spark, str(tmp_path / "ok.csv"), multi_line=False).collect()]
+    assert rows == [("1", "x, y"), ("2", "z")]
+    (tmp_path / "broken.csv").write_text('A,B\n1,"x\ny"\n')
+    with pytest.raises(Exception):
+        read_csv_strict(spark, str(tmp_path / "broken.csv"), multi_line=False).collect()

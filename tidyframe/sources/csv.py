@@ -29,11 +29,16 @@ def read_csv_inferred(
     return reader.option("inferSchema", True).csv(path)
 
 
-def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strict(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Headered CSV with every column as text, ``""`` escapes and quoted line breaks.
 
     A record with more or fewer fields than the header fails the job when the
     rows are read (Spark reads lazily: at the first action).
+
+    Records with quoted line breaks can only be found by reading a file from its
+    start, so each file is one task. ``multi_line=False`` makes large files
+    splittable across tasks, for files known to hold no line break inside a value;
+    such a value would be read as broken records, which this strict mode rejects.
     """
     return (
         spark.read.option("header", True)
@@ -41,6 +46,6 @@ def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
