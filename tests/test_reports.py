@@ -33,3 +33,32 @@ def test_top_accounts_rank_by_fanout(spark, data_root):
     keys = [(-r.merged_rows, r.account_number) for r in top]
     assert keys == sorted(keys)
     assert all(r.merged_rows == r.license_rows * max(1, r.owner_rows) for r in top)
+
+
+def test_names_count_shared_license_ids_once(spark):
+    from tidyframe.plans import cleaning, merging, reports
+
+    # Made-up rows: license 100 is held by accounts a and b; account a is hot.
+    licenses = cleaning.clean_licenses(
+        spark.createDataFrame(
+            [(f"{i}", str(i), "a") for i in range(50)]
+            + [("x", "100", "a"), ("y", "100", "b"), ("z", "101", "b"), ("w", "102", "c")],
+            "id string, license_id string, account_number string",
+        )
+    )
+    owners = cleaning.clean_owners(
+        spark.createDataFrame(
+            [("a", "DOE", "JO", None), ("a", "ROE", "AL", None), ("b", "DOE", "JO", None),
+             ("c", "LEE", "KIM", None), ("d", "DOE", "JO", None), ("c", None, None, None)],
+            "account_number string, owner_last_name string, owner_first_name string, owner_middle_initial string",
+        )
+    )
+    got = {tuple(r) for r in reports.licenses_per_owner_name(licenses, owners).collect()}
+    merged = merging.license_owners(licenses, owners).where("full_name is not null and full_name <> ''")
+    brute = {
+        tuple(r)
+        for r in merged.groupBy("full_name")
+        .agg(F.count_distinct("license_id").cast("bigint"), F.count_distinct("account_number").cast("bigint"))
+        .collect()
+    }
+    assert got == brute == {("Doe, Jo", 52, 2), ("Lee, Kim", 1, 1), ("Roe, Al", 51, 1)}

@@ -98,8 +98,11 @@ def licenses_per_owner_name(
 ) -> DataFrame:
     """Per owner display name: distinct license ids and accounts it appears on in the merge.
 
-    Only (account, name) pairs and (account, license id) pairs are joined, both
-    deduplicated first, which gives the same distinct counts as the fan-out.
+    Pairing every name with every license id of its accounts would repeat a hot
+    account's ids once per owner name. Instead the ids are split exactly: an id
+    held by one account only is counted through that account's total, so names
+    meet per-account counts, not ids; only ids held by several accounts (rare)
+    are paired with names to be counted once each.
     """
     names = (
         owners.where(column(key).isNotNull() & column(name).isNotNull() & (column(name) != ""))
@@ -107,14 +110,28 @@ def licenses_per_owner_name(
         .distinct()
     )
     ids = licenses.select(key, "license_id").distinct()
-    return (
-        names.join(ids, key)
+    holders = ids.groupBy("license_id").agg(F.count(F.lit(1)).alias("holders"))
+    single = ids.join(holders.where(F.col("holders") == 1), "license_id", "left_semi")
+    shared = ids.join(holders.where(F.col("holders") > 1), "license_id", "left_semi")
+    per_account = single.groupBy(key).agg(F.count(F.lit(1)).alias("single_ids"))
+    matched = names.join(licenses.select(key).distinct(), key, "left_semi")
+    from_single = (
+        matched.join(per_account, key, "left")
         .groupBy(name)
         .agg(
-            F.count_distinct("license_id").alias("licenses"),
-            F.count_distinct(key).alias("accounts"),
+            F.coalesce(F.sum("single_ids"), F.lit(0)).alias("single_ids"),
+            F.count(F.lit(1)).alias("accounts"),
         )
     )
+    from_shared = (
+        matched.join(shared, key).select(name, "license_id").distinct().groupBy(name)
+        .agg(F.count(F.lit(1)).alias("shared_ids"))
+    )
+    return from_single.join(from_shared, name, "left").select(
+        name,
+        (F.col("single_ids") + F.coalesce(F.col("shared_ids"), F.lit(0))).cast("bigint").alias("licenses"),
+        F.col("accounts").cast("bigint"),
+    )
 
 
 def approx_distinct_licenses(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
