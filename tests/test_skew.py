@@ -13,31 +13,49 @@ SKEW_SETTINGS = {
 }
 
 
-def test_hot_account_partition_is_split(spark):
+def _tables(spark):
+    # Made-up rows: account "hot" holds a third of the licenses.
+    rows = [(f"{i}-a", str(i), "hot" if i % 3 == 0 else str(i % 200)) for i in range(6000)]
+    licenses = cleaning.clean_licenses(spark.createDataFrame(rows, "id string, license_id string, account_number string"))
+    owners = cleaning.clean_owners(
+        spark.createDataFrame(
+            [("hot", "DOE", "JO", None), ("hot", "ROE", "AL", "B")]
+            + [(str(i), "LEE", "KIM", None) for i in range(200)]
+            + [("no-license", "POE", "ED", None)],
+            "account_number string, owner_last_name string, owner_first_name string, owner_middle_initial string",
+        )
+    )
+    return licenses, owners
+
+
+def _split_plan(spark, build):
     previous = {key: spark.conf.get(key, None) for key in SKEW_SETTINGS}
     try:
         for key, value in SKEW_SETTINGS.items():
             spark.conf.set(key, value)
-        # Made-up rows: account "hot" holds a third of the licenses.
-        rows = [(f"{i}-a", str(i), "hot" if i % 3 == 0 else str(i % 200)) for i in range(6000)]
-        licenses = cleaning.clean_licenses(
-            spark.createDataFrame(rows, "id string, license_id string, account_number string")
-        )
-        owners = cleaning.clean_owners(
-            spark.createDataFrame(
-                [("hot", "DOE", "JO", None), ("hot", "ROE", "AL", "B")]
-                + [(str(i), "LEE", "KIM", None) for i in range(200)],
-                "account_number string, owner_last_name string, owner_first_name string, owner_middle_initial string",
-            )
-        )
-        merged = merging.license_owners(licenses, owners)
-        assert len(merged.collect()) == 2000 * 2 + 4000
-        plan = merged._jdf.queryExecution().executedPlan().toString()
+        df = build()
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "isFinalPlan=true" in plan
-        assert "SortMergeJoin(skew=true)" in plan
+        return rows, plan
     finally:
         for key, value in previous.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_hot_account_partition_is_split(spark):
+    licenses, owners = _tables(spark)
+    rows, plan = _split_plan(spark, lambda: merging.license_owners(licenses, owners))
+    assert len(rows) == 2000 * 2 + 4000
+    assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_hot_account_on_the_joined_side_is_split_too(spark):
+    licenses, owners = _tables(spark)
+    rows, plan = _split_plan(spark, lambda: merging.owner_licenses(owners, licenses))
+    assert len(rows) == 2 * 2000 + 200 * 20 + 1
+    assert sum(1 for r in rows if r.account_number == "no-license" and r.license_id is None) == 1
+    assert "SortMergeJoin(skew=true)" in plan

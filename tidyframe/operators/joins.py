@@ -8,38 +8,46 @@ from pyspark.sql import functions as F
 from tidyframe.functions.text import column
 
 
-def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_on_key(left: DataFrame, right: DataFrame, key: str, split_right: bool = False) -> DataFrame:
     """Every left row paired with each right row of an equal key, or kept alone.
 
-    The key appears once. NULL keys match nothing; '' matches ''. Nothing is
-    deduplicated, so a key with m left and n right rows yields m * max(1, n) rows.
-    Spark chooses the strategy: a broadcast hash join when the right side is
-    measured small at run time, otherwise a sort-merge join whose skewed
-    partitions adaptive execution splits.
+    The key appears once, then the left's other columns, then the right's. NULL
+    keys match nothing; '' matches ''. Nothing is deduplicated, so a key with m
+    left and n right rows yields m * max(1, n) rows.
+
+    Adaptive execution splits a hot key's partition of an outer join only on the
+    preserved (left) side. When the right side may hold a hot key, pass
+    ``split_right=True``: the join then runs as an inner join, which can be split
+    on either side, plus the left rows whose key the right lacks (an anti join
+    against the right's distinct keys, one row per key). That reads the left side
+    twice, so use it when the left is the smaller side. Streams always use the
+    outer join.
     """
-    return left.join(right, on=key, how="left")
+    if left.isStreaming or not split_right:
+        return left.join(right, on=key, how="left")
+    matched = left.join(right, on=key, how="inner")
+    unmatched = left.join(right.select(key).distinct(), on=key, how="left_anti")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    return matched.unionByName(unmatched.select(*[column(c) for c in unmatched.columns], *missing))
 
 
-def coalescing_merge(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def coalescing_merge(left: DataFrame, right: DataFrame, key: str, split_right: bool = False) -> DataFrame:
     """Left join on ``key`` that fills each shared column from the right where the left is NULL.
 
     Output columns: the key, the shared columns in the left's order (left value,
     else right value; '' is a value and is kept), the left-only columns, then the
-    right-only columns.
+    right-only columns. ``split_right`` is as for :func:`left_join_on_key`.
     """
     shared = [name for name in left.columns if name in right.columns and name != key]
     left_only = [name for name in left.columns if name not in right.columns]
     right_only = [name for name in right.columns if name not in left.columns]
-
-    lhs = left.alias("lhs")
-    rhs = right.alias("rhs")
-
-    def side(alias: str, name: str):
-        return F.col(f"{alias}.`{name.replace('`', '``')}`")
-
-    return lhs.join(rhs, on=key, how="left").select(
+    hidden = {name: f"__right_{name}" for name in shared}
+    renamed = right.select(
+        column(key), *[column(n).alias(hidden[n]) for n in shared], *[column(n) for n in right_only]
+    )
+    return left_join_on_key(left, renamed, key, split_right).select(
         column(key),
-        *[F.coalesce(side("lhs", name), side("rhs", name)).alias(name) for name in shared],
-        *[side("lhs", name).alias(name) for name in left_only],
-        *[side("rhs", name).alias(name) for name in right_only],
+        *[F.coalesce(column(n), column(hidden[n])).alias(n) for n in shared],
+        *[column(n) for n in left_only],
+        *[column(n) for n in right_only],
     )

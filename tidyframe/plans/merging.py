@@ -21,8 +21,14 @@ def license_owners(licenses: DataFrame, owners: DataFrame, key: str = KEY) -> Da
 
 
 def owner_licenses(owners: DataFrame, licenses: DataFrame, key: str = KEY) -> DataFrame:
-    """The merge seen from the owners: each owner row with each license of its account."""
-    return coalescing_merge(owners, licenses, key)
+    """The merge seen from the owners: each owner row with each license of its account.
+
+    A hot account's license rows are on the joined (not preserved) side here, so
+    the join is split into an inner join and the ownerless-account rest, which
+    lets adaptive execution split the hot partition; the owners side, read twice,
+    is the small one.
+    """
+    return coalescing_merge(owners, licenses, key, split_right=True)
 
 
 def license_owner_pairs(licenses: DataFrame, owners: DataFrame, key: str = KEY) -> DataFrame:
