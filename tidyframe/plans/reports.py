@@ -110,10 +110,9 @@ def licenses_per_owner_name(
         .distinct()
     )
     ids = licenses.select(key, "license_id").distinct()
-    holders = ids.groupBy("license_id").agg(F.count(F.lit(1)).alias("holders"))
-    single = ids.join(holders.where(F.col("holders") == 1), "license_id", "left_semi")
-    shared = ids.join(holders.where(F.col("holders") > 1), "license_id", "left_semi")
-    per_account = single.groupBy(key).agg(F.count(F.lit(1)).alias("single_ids"))
+    holders = ids.groupBy("license_id").agg(F.count(F.lit(1)).alias("holders"), F.min(key).alias(key))
+    per_account = holders.where(F.col("holders") == 1).groupBy(key).agg(F.count(F.lit(1)).alias("single_ids"))
+    shared = ids.join(holders.where(F.col("holders") > 1).select("license_id"), "license_id", "left_semi")
     matched = names.join(licenses.select(key).distinct(), key, "left_semi")
     from_single = (
         matched.join(per_account, key, "left")
