@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import quality_rules
+from tidyframe.llm import packing, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +33,18 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
             )
         ],
     )
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Per piece of a document, its place in the training sequences and a checksum of its ids.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    return packed(_table(spark, folder, "documents"), tokenizer)
+
+
+def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(docs, path)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(digests)
