@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import packing, quality_rules
+from tidyframe.llm import decontamination, lattice_lm, packing, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,19 @@ def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     pieces = packing.token_pieces(docs, path)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests)
+
+
+def score_texts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document, how probable its text is under models of six sevenths of the documents.
+
+    ``vocabulary`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = lattice_lm.score_documents(_table(spark, folder, "documents"), held_out, path)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, as it stands or with other values."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
