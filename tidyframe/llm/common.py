@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_location(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hash_bits(df: DataFrame, hashed: str, bits: int) -> np.ndarray:
+    """A bit map of ``2 ** bits`` bits in which the lowest bits of each hash are set.
+
+    Lets tasks drop most rows that a join on the hash would drop. Its size is fixed: with
+    ever more hashes it lets more rows pass, and the join that follows still decides.
+    """
+    place = F.col(hashed).bitwiseAND(F.lit((1 << bits) - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    words = np.zeros(1 << (bits - 6), "int64")
+    rows = df.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
+    words[rows["word"].to_numpy("int64")] = rows["bits"].to_numpy("int64")
+    return words
+
+
+def in_bits(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` have their bit set."""
+    bits = len(words).bit_length() + 5
+    at = hashes & ((1 << bits) - 1)
+    return (words[at >> 6] >> (at & 63)) & 1 != 0

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.llm.common import hash_bits, in_bits
+
 #: Tokens of a window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 4
 #: Tokens of a question that a document must hold to count as a leak; a shorter question, whole.
@@ -100,8 +102,7 @@ def _windows(texts: DataFrame, sizes: list[int] | None, bits: np.ndarray | None)
                     found = hashes(tokens, size)
                     telling = plain[size:] - plain[: len(found)] >= min(PLAIN, size) if len(found) else []
                     if bits is not None and len(found):
-                        at = found & ((1 << FILTER_BITS) - 1)
-                        telling &= (bits[at >> 3] >> (at & 7).astype("uint8")) & 1 != 0
+                        telling &= in_bits(bits, found)
                     for i in np.flatnonzero(telling).tolist():
                         out.append((key, int(found[i]), i, size, len(tokens), values[i : i + size]))
             yield pd.DataFrame(out, columns=["id", "hash", "at", "size", "n_tokens", "slots"])
@@ -128,11 +129,7 @@ def find_leaks(
         questions.select(F.col(f"`{question_key}`").alias("id"), F.col(f"`{question_text}`").alias("text")), None, None
     )
     # One bit per window hash, in a map of fixed size: only possible matches leave the scan.
-    bits = np.zeros(1 << (FILTER_BITS - 3), "uint8")
-    place = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    one = F.call_function("shiftleft", F.lit(1), place.bitwiseAND(F.lit(7)).cast("int"))
-    for row in asked.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(one).alias("bits")).collect():
-        bits[row["byte"]] = row["bits"]
+    bits = hash_bits(asked, "hash", FILTER_BITS)
     sizes = [r["size"] for r in asked.select("size").distinct().collect()]  # at most WINDOW numbers
     held = _windows(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")), sizes or [WINDOW], bits)
 
