@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -62,3 +63,18 @@ def in_bits(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = len(words).bit_length() + 5
     at = hashes & ((1 << bits) - 1)
     return (words[at >> 6] >> (at & 63)) & 1 != 0
+
+
+class Memo(dict):
+    """Values that ``__missing__`` adds, in bounded memory.
+
+    When there are too many, those that came first stay: mostly they are needed often.
+    """
+
+    limit = 500_000
+
+    def make_room(self) -> None:
+        if len(self) > self.limit:
+            often = list(islice(self.items(), self.limit // 4))
+            self.clear()
+            self.update(often)

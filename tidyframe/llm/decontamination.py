@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyframe.llm.common import hash_bits, in_bits
+from tidyframe.llm.common import Memo, hash_bits, in_bits
 
 #: Tokens of a window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 4
@@ -36,10 +35,9 @@ SENTENCE_END = (".", "!", "?", ":", "…")
 MARKS = ".,;:!?…\"'“”‘’«»()[]{}"
 _NUMBER, _UNIT, _NAME, _ENDS = 1, 2, 4, 8
 FILTER_BITS = 22
-CACHED_TOKENS = 500_000
 
 
-class _Tokens(dict):
+class _Tokens(Memo):
     """For each chunk of text, a 60-bit hash of its plain word above four flags."""
 
     def __missing__(self, chunk: str) -> int:
@@ -58,10 +56,7 @@ class _Tokens(dict):
         return value
 
     def of(self, text: str) -> np.ndarray:
-        if len(self) > CACHED_TOKENS:  # what came first is mostly what comes often
-            often = list(islice(self.items(), CACHED_TOKENS // 4))
-            self.clear()
-            self.update(often)
+        self.make_room()
         chunks = text.split()
         return np.fromiter(map(self.__getitem__, chunks), "int64", len(chunks))
 

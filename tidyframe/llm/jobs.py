@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import decontamination, lattice_lm, packing, quality_rules
+from tidyframe.llm import decontamination, lattice_lm, line_dedup, ngram_join, packing, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,14 @@ def score_texts(spark: SparkSession, folder: str, vocabulary: str | None = None)
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, as it stands or with other values."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of shingles and the first document it is linked with."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document that loses lines, the numbers of the lines that repeat others."""
+    lines = line_dedup.repeated_lines(_table(spark, folder, "documents"))
+    return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))

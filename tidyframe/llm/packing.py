@@ -13,7 +13,6 @@ import heapq
 import os
 import struct
 from collections.abc import Iterator
-from itertools import islice
 from string import punctuation
 from unicodedata import is_normalized
 
@@ -22,15 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyframe.llm.common import stored
+from tidyframe.llm.common import Memo, stored
 
-#: Chunks whose ids a worker remembers before it starts anew, about 100 MB.
-CACHED_CHUNKS = 500_000
 PIECES_PER_BUCKET = 100_000
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-class ChunkIds(dict):
+class ChunkIds(Memo):
     """The ids of chunks of text without white space, as little-endian 32-bit bytes.
 
     The tokenizer splits at white space first, so a text's ids are those of its chunks.
@@ -71,10 +68,7 @@ class ChunkIds(dict):
         # Python's split also parts at the separators 1C-1F, which the tokenizer takes as marks.
         if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
             return self.encode(text)
-        if len(self) > CACHED_CHUNKS:  # what came first is mostly what comes often
-            often = list(islice(self.items(), CACHED_CHUNKS // 4))
-            self.clear()
-            self.update(often)
+        self.make_room()
         return b"".join(map(self.__getitem__, text.split()))
 
 
