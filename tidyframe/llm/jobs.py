@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import decontamination, lattice_lm, line_dedup, ngram_join, packing, quality_rules
+from tidyframe.llm import decontamination, lattice_lm, line_dedup, ngram_join, packing, quality_rules, site_quality
+from tidyframe.llm import personal_data as personal_data_of
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +76,26 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document that loses lines, the numbers of the lines that repeat others."""
     lines = line_dedup.repeated_lines(_table(spark, folder, "documents"))
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+
+
+def judge_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its quality by its text and by its source and language there."""
+    return site_quality.judge_sites(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much personal data the rules find, their digest, and all spans."""
+    found = personal_data_of.find_personal_data(_table(spark, folder, "documents"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("all", F.concat("rules", "model")).select(
+        "doc_id",
+        *map(number, personal_data_of.RULES),
+        F.sha2(joined("rules").cast("binary"), 256).alias("base_sha256"),
+        joined("all").alias("spans"),
+    )

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyframe.llm.common import hash_bits, in_bits, stored
+from tidyframe.llm.common import bind, hash_bits, in_bits, stored
 from tidyframe.llm.components import components
 
 #: Characters of a shingle, and the share of shingles that alike lines have in common.
@@ -185,15 +185,17 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     gone = repeated_lines(docs, key, text).groupBy(F.col(key).alias("_doc")).agg(F.collect_set("line").alias("_gone"))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{key}`").alias("_key"))
     body = F.col("row").getField(text)
-    marked = F.transform(F.split(body, "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
-    # Membership by set difference, so that a text of many lines stays linear.
-    left = F.array_except(F.sequence(F.lit(0), F.size(marked) - 1), F.col("_gone"))
-    lines = F.split(body, "\n")
-    text_left = F.when(F.col("_gone").isNull(), body).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
+
+    def without_gone(lines: Column) -> Column:
+        # By set difference of line numbers, which stays linear for a text of many lines.
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    cleaned = (
+        whole.join(gone, F.col("_key") == F.col("_doc"), "left")
+        .withColumn("_text", F.when(F.col("_gone").isNull(), body).otherwise(bind(F.split(body, "\n"), without_gone)))
+        .where(F.col("_gone").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
     )
-    joined = whole.join(gone, F.col("_key") == F.col("_doc"), "left").withColumn("_lines", lines)
-    cleaned = joined.withColumn("_text", text_left).where(F.col("_gone").isNull() | F.col("_text").rlike(r"\S"))
     changed = {text: F.col("_text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("_gone").isNull(), F.col("row.n_chars")).otherwise(
