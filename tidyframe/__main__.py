@@ -1,6 +1,6 @@
 """Command line for the daily job, for ``spark-submit`` or ``python -m tidyframe``.
 
-    python -m tidyframe publish --owners OWNERS.csv --licenses LICENSES.csv --base OUT [--atomic] [--retries 3]
+    python -m tidyframe publish --owners OWNERS.csv --licenses LICENSES.csv --base OUT [--text-keys] [--atomic] [--retries 3]
     python -m tidyframe validate --base OUT
 
 ``publish`` reads the two downloaded files (owners with inferred types, licenses
@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--owners", required=True, help="owners CSV file or folder")
     publish.add_argument("--licenses", required=True, help="licenses CSV file or folder")
     publish.add_argument("--base", required=True, help="where the datasets go")
+    publish.add_argument("--text-keys", action="store_true", help="read the owners strictly, every column as text")
     publish.add_argument("--atomic", action="store_true", help="publish through the manifest")
     publish.add_argument("--retries", type=int, default=0, help="reruns after a failure, one minute apart")
     validate = commands.add_parser("validate", help="check the datasets under a base location")
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("tidyframe").getOrCreate()
     if args.command == "publish":
-        owners = read_csv_inferred(spark, args.owners)
+        owners = (read_csv_strict if args.text_keys else read_csv_inferred)(spark, args.owners)
         licenses = read_csv_strict(spark, args.licenses)
         publish = snapshot.publish_snapshot_atomic if args.atomic else snapshot.publish_snapshot
         try:

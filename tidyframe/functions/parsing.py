@@ -3,7 +3,8 @@ becomes NULL instead of failing the job.
 
 ``try_cast`` alone is more permissive than the rules below (it skips tabs and
 accepts ``1.5d`` or ``0x1p3``), so each parser first checks the value's shape
-with a regular expression and only then lets Spark convert it.
+with a regular expression and only then lets Spark convert it. The expressions end
+in ``\\z``, as ``$`` would also match before a closing line break.
 """
 
 from __future__ import annotations
@@ -12,18 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit month, two-digit day, four-digit year, nothing else.
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 DATE_FORMAT = "MM/dd/yyyy"
 
 # Optional sign and ASCII digits; leading zeros allowed.
-INT_SHAPE = r"^[+-]?[0-9]+$"
+INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 # Decimal or exponent notation with an optional sign.
-DOUBLE_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Special values, in any letter case.
-NAN_SHAPE = r"^(?i)[+-]?nan$"
-POS_INF_SHAPE = r"^(?i)[+]?inf(inity)?$"
-NEG_INF_SHAPE = r"^(?i)-inf(inity)?$"
+NAN_SHAPE = r"^(?i)[+-]?nan\z"
+POS_INF_SHAPE = r"^(?i)[+]?inf(inity)?\z"
+NEG_INF_SHAPE = r"^(?i)-inf(inity)?\z"
 
 
 def parse_date(col: Column, fmt: str = DATE_FORMAT, shape: str = DATE_SHAPE) -> Column:

@@ -284,7 +284,8 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Fail with every failed check listed, or return one row saying the run validated."""
-    report = snapshot.validate_snapshot(spark, _written_snapshot(spark, folder))
+    checked = snapshot.validate_snapshot(spark, _written_snapshot(spark, folder))
+    report = spark.createDataFrame(checked.collect(), checked.schema)  # a row per check, scanned once
     enforce(report)
     return gate_summary(report)
 
@@ -325,3 +326,9 @@ def api_extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def license_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each license id's statuses in change-date order, with the date the next began."""
     return reports.license_status_history(clean_licenses(spark, folder))
+
+
+def owner_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """People whom several of an account's owner rows name in the latest day's extract."""
+    latest = read_parquet(spark, f"{folder}/owner_extract_next.parquet")
+    return reports.owner_name_variants(cleaning.clean_owners(latest))

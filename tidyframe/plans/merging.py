@@ -10,14 +10,15 @@ from tidyframe.plans.specs import LICENSES
 KEY = LICENSES.key
 
 
-def license_owners(licenses: DataFrame, owners: DataFrame, key: str = KEY) -> DataFrame:
+def license_owners(licenses: DataFrame, owners: DataFrame, key: str = KEY, split_right: bool = False) -> DataFrame:
     """Every clean license row joined to each owner row of its account.
 
     Shared columns (``legal_name``) take the license's value, or the owner's when
     the license's is NULL. A license without owners keeps one row with NULL
-    owner columns. The result fans out and is not deduplicated.
+    owner columns. The result fans out and is not deduplicated. With stored
+    licenses, ``split_right=True`` lets an account of very many owners be split, too.
     """
-    return coalescing_merge(licenses, owners, key)
+    return coalescing_merge(licenses, owners, key, split_right)
 
 
 def owner_licenses(owners: DataFrame, licenses: DataFrame, key: str = KEY) -> DataFrame:

@@ -355,17 +355,53 @@ def license_status_history(licenses: DataFrame, changed: str = "license_status_c
     """Per license id, each status it held in change-date order, with the date the next began.
 
     Rows are first reduced to distinct (license id, status, change date), so a
-    license's window holds one row per status change however many copies or
-    re-sent rows the extract carried. A NULL change date sorts first.
+    license's window is small however many copies or re-sent rows the extract
+    carried. A status sent again with a later date goes on; it does not begin
+    anew. A NULL change date sorts first.
     """
     steps = licenses.select("license_id", "license_status", changed).where(
         F.col("license_status").isNotNull()
     ).distinct()
     order = Window.partitionBy("license_id").orderBy(F.col(changed).asc_nulls_first(), F.col("license_status"))
-    return steps.select(
+    before = F.lag("license_status").over(order)
+    begun = steps.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("license_status")))
+    return begun.select(
         "license_id",
         F.row_number().over(order).alias("seq"),
         "license_status",
         F.col(changed).alias("status_changed"),
         F.lead(changed).over(order).alias("next_change"),
     )
+
+
+def owner_name_variants(owners: DataFrame, key: str = "account_number") -> DataFrame:
+    """Per account, the people whom two or more of its owner rows name once spelling is ignored.
+
+    Letter case, white space around a name (tabs and no-break spaces, too) and marks in
+    the middle initial don't count; accents and other marks do. ``owner_rows`` counts a
+    person's rows and ``spellings`` the different ways they are written. Rows without a
+    first and last name name no person, rows without an account belong to none.
+    """
+    names = {
+        "first_name": "owner_first_name",
+        "middle_initial": "owner_middle_initial",
+        "last_name": "owner_last_name",
+        "suffix": "suffix",
+    }
+
+    def folded(name: str) -> Column:
+        value = F.coalesce(column(names[name]), F.lit(""))
+        value = F.regexp_replace(value, r"\p{P}", "") if name == "middle_initial" else value
+        return F.lower(F.regexp_replace(value, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")).alias(name)
+
+    people = owners.where(column(key).isNotNull()).select(
+        column(key), *map(folded, names), F.struct(*[column(c) for c in names.values()]).alias("spelling")
+    )
+    return (
+        people.where("first_name <> '' or last_name <> ''")
+        .groupBy(key, *names, "spelling")
+        .agg(F.count("*").alias("n"))
+        .groupBy(key, *names)
+        .agg(F.sum("n").alias("owner_rows"), F.count("*").alias("spellings"))
+        .where("owner_rows >= 2")
+    )

@@ -25,7 +25,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.operators.checks import Contract, enforce, open_parquet, validation_report
+from tidyframe.operators.checks import Contract, enforce, parquet_if_written, validation_report
 from tidyframe.plans import cleaning, merging
 from tidyframe.sources.csv import read_csv_inferred, read_csv_strict
 from tidyframe.sources.parquet import read_parquet, write_parquet_overwrite
@@ -71,7 +71,9 @@ def write_snapshot(
     owners = cleaning.clean_owners(read_parquet(spark, paths[RAW_OWNERS]), strict_name=strict_name)
     licenses = cleaning.clean_licenses(read_parquet(spark, paths[RAW_LICENSES]))
     _write_together([(owners, paths[OWNERS]), (licenses, paths[LICENSES])])
-    merged = merging.license_owners(read_parquet(spark, paths[LICENSES]), read_parquet(spark, paths[OWNERS]))
+    merged = merging.license_owners(
+        read_parquet(spark, paths[LICENSES]), read_parquet(spark, paths[OWNERS]), split_right=True
+    )
     write_parquet_overwrite(merged, paths[MERGED])
     return paths
 
@@ -123,7 +125,7 @@ def publish_snapshot_atomic(
 
 def current_snapshot(spark: SparkSession, base: str) -> dict[str, str] | None:
     """Locations of the most recently published run under ``base``, or None if there is none."""
-    _, manifest = open_parquet(spark, _manifest(base))
+    manifest = parquet_if_written(spark, _manifest(base))
     if manifest is None:
         return None
     latest = manifest.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
@@ -160,6 +162,13 @@ def catalog(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_snapshot_from_csv(spark: SparkSession, owners_csv: str, licenses_csv: str, base: str) -> dict[str, str]:
-    """The daily job from the two downloaded files: owners with inferred types, licenses strict."""
-    return publish_snapshot(spark, read_csv_inferred(spark, owners_csv), read_csv_strict(spark, licenses_csv), base)
+def publish_snapshot_from_csv(
+    spark: SparkSession, owners_csv: str, licenses_csv: str, base: str, text_keys: bool = False
+) -> dict[str, str]:
+    """The daily job from the two downloaded files: owners with inferred types, licenses strict.
+
+    Type inference turns account numbers into decimals as soon as one is padded, and then
+    no owner joins; with ``text_keys=True`` the owners are read strictly, too, as text.
+    """
+    owners = (read_csv_strict if text_keys else read_csv_inferred)(spark, owners_csv)
+    return publish_snapshot(spark, owners, read_csv_strict(spark, licenses_csv), base)

@@ -12,7 +12,8 @@ first_pass AS (
          coalesce(sum(records), 0)::BIGINT AS records,
          min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
          arg_min(http_status, page_offset) FILTER (WHERE http_status <> 200) AS error_status,
-         min(page_offset) FILTER (WHERE NOT coalesce(records >= page_limit, false)) AS short_at
+         min(page_offset) FILTER (WHERE NOT coalesce(records >= page_limit, false)
+                                  AND page_offset >= 0 AND page_offset % page_limit = 0) AS short_at
   FROM meta GROUP BY fetch_id
 ),
 valid AS (

@@ -47,5 +47,7 @@ def read_csv_strict(spark: SparkSession, path: str, multi_line: bool = True) ->
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
+        # Else an action that needs few columns would not look at the others and pass bad records.
+        .option("columnPruning", False)
         .csv(path)
     )

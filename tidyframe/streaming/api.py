@@ -3,15 +3,16 @@
 Pages may arrive late, twice, or before earlier pages of their run. Each
 micro-batch (``foreachBatch``):
 
-1. stores its pages, copies collapsed, in a held-pages table;
-2. decides completeness for the runs this batch touched, from the metadata of
-   all their held pages;
+1. stores its pages, copies collapsed, in a folder for each run;
+2. decides completeness for the runs this batch touched, reading the folders of
+   these runs and no other: what earlier batches held does not slow it down;
 3. emits the records of runs that just became complete and were not emitted
    before, and records those run ids in an emitted-runs table.
 
 Every table is written to a ``batch_id=N`` partition by overwrite, and a batch
 reads only partitions of earlier batches plus its own pages, so replaying a
-batch after a failure rewrites the same rows instead of adding them twice.
+batch after a failure rewrites the same rows instead of adding them twice. State
+that cannot be read fails the batch, and Spark runs it again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyframe.operators.checks import open_parquet
+from tidyframe.operators.checks import parquet_if_written
 from tidyframe.sources import api_log
 
 
@@ -28,11 +29,23 @@ def _partition(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
-def _earlier(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    _, df = open_parquet(spark, base)
-    if df is None:
-        return None
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+def _hold(arrived: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Stores the batch's pages by run, and returns all pages held of these runs up to now.
+
+    The driver sees the ids of the runs in one batch, which the stream's trigger bounds.
+    """
+    spark, by_run = arrived.sparkSession, arrived.withColumns({"run": F.col("fetch_id"), "batch_id": F.lit(batch_id)})
+    (
+        by_run.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run", "batch_id")
+        .parquet(base)
+    )
+    runs = [row["fetch_id"] for row in arrived.select("fetch_id").distinct().collect()]
+    if not runs:
+        return arrived
+    held = spark.read.schema(by_run.schema).option("basePath", base).parquet(*[f"{base}/run={run}" for run in runs])
+    return held.where(F.col("batch_id") <= batch_id).drop("run", "batch_id")
 
 
 def release_complete_runs(state: str, sink: str):
@@ -41,19 +54,13 @@ def release_complete_runs(state: str, sink: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         held_base, emitted_base = f"{state}/pages", f"{state}/emitted"
-        arrived = api_log.unique_pages(batch)
-        arrived.write.mode("overwrite").parquet(_partition(held_base, batch_id))
-        arrived = spark.read.parquet(_partition(held_base, batch_id))
-
-        touched = arrived.select("fetch_id").distinct()
-        earlier = _earlier(spark, held_base, batch_id)
-        pages = arrived if earlier is None else arrived.unionByName(earlier.join(touched, "fetch_id", "left_semi"))
-        pages = api_log.unique_pages(pages)
+        pages = api_log.unique_pages(_hold(api_log.unique_pages(batch), held_base, batch_id))
 
         complete = api_log.run_status(pages).where("complete").select("fetch_id", "short_at")
-        emitted = _earlier(spark, emitted_base, batch_id)
+        emitted = parquet_if_written(spark, emitted_base, "fetch_id bigint, short_at bigint, batch_id bigint")
         if emitted is not None:
-            complete = complete.join(emitted.select("fetch_id"), "fetch_id", "left_anti")
+            earlier = emitted.where(F.col("batch_id") < batch_id).select("fetch_id")
+            complete = complete.join(earlier, "fetch_id", "left_anti")
         complete.write.mode("overwrite").parquet(_partition(emitted_base, batch_id))
         released = spark.read.parquet(_partition(emitted_base, batch_id))
 
