@@ -29,7 +29,7 @@ SHINGLE = 4
 #: Documents are alike if they share so many percent of their shingles.
 PERCENT = 85
 #: Coordinates of a point, and points of a leaf.
-DIMENSIONS, LEAF = 128, 64
+DIMENSIONS, LEAF = 256, 64
 #: Points of a bucket that one task compares with as many others.
 TILE = 2_000
 FILTER_BITS = 26
@@ -148,30 +148,38 @@ class CountTree:
 def _search_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of different groups that may be alike, from rows sorted by ``key``, ``tile`` and ``other``."""
 
-    def pairs(bucket: pd.DataFrame) -> pd.DataFrame | None:
-        labels, nodes = bucket["component"].to_numpy(), bucket["node"].to_numpy()
+    def pairs(labels: np.ndarray, nodes: np.ndarray, points: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
         if (labels == labels[0]).all():
-            return None
-        points = np.frombuffer(b"".join(bucket["point"]), "<u4").reshape(len(bucket), DIMENSIONS)
-        sizes = bucket["n"].to_numpy()
-        tree, found = CountTree(points, sizes), []
-        for i in range(len(bucket)):
+            return
+        if len(nodes) <= LEAF:  # a tree of one leaf
+            shared = np.minimum(points[:, None], points).sum(2, dtype="int64")
+            near = (100 + PERCENT) * shared >= PERCENT * (sizes[:, None] + sizes)
+            near &= (labels[:, None] != labels) & (nodes[:, None] > nodes)
+            yield from ((nodes[i], nodes[j]) for i, j in np.argwhere(near))
+            return
+        tree = CountTree(points, sizes)
+        for i in range(len(nodes)):
             near = tree.search(points[i], sizes[i])
             near = near[(labels[near] != labels[i]) & (nodes[near] < nodes[i])]
-            found += [(nodes[i], other) for other in nodes[near].tolist()]
-        return pd.DataFrame(found, columns=["a", "b"]) if found else None
+            yield from ((nodes[i], other) for other in nodes[near].tolist())
+
+    def searched(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        points = np.frombuffer(b"".join(rows["point"]), "<u4").reshape(len(rows), DIMENSIONS)
+        columns = rows["component"].to_numpy(), rows["node"].to_numpy(), points, rows["n"].to_numpy()
+        ends = [*starts[1:], len(rows)]
+        found = {pair for start, end in zip(starts, ends, strict=True) for pair in pairs(*[c[start:end] for c in columns])}
+        return pd.DataFrame(list(found), columns=["a", "b"])
 
     rest = None
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         ids = rows[["key", "tile", "other"]].to_numpy()
         starts = np.concatenate([[0], np.flatnonzero((ids[1:] != ids[:-1]).any(1)) + 1])
-        for start, end in zip(starts[:-1], starts[1:], strict=True):
-            if (found := pairs(rows.iloc[start:end])) is not None:
-                yield found
+        if len(starts) > 1:
+            yield searched(rows.iloc[: starts[-1]], starts[:-1])
         rest = rows.iloc[starts[-1] :]
-    if rest is not None and len(rest) and (found := pairs(rest)) is not None:
-        yield found
+    if rest is not None and len(rest):
+        yield searched(rest, np.array([0]))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -239,7 +247,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 node = _node(own)
                 if node not in seen and in_bits(wanted, np.array([node]))[0]:
                     seen.add(node)
-                    point = np.bincount((_mixed(own) >> np.uint64(57)).astype("int64"), minlength=DIMENSIONS)
+                    point = np.bincount((_mixed(own) >> np.uint64(56)).astype("int64"), minlength=DIMENSIONS)
                     out.append((node, len(own), point.astype("<u4").tobytes(), own.tobytes()))
             yield pd.DataFrame(out, columns=["node", "n", "point", "shingles"])
 
