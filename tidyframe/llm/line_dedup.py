@@ -121,7 +121,7 @@ def alike_lines(texts: DataFrame) -> DataFrame:
 
     def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for hashes, lines in _new_lines(batches, wanted):
-            yield pd.DataFrame({"node": hashes, "line": lines})
+            yield pd.DataFrame({"node": hashes, "line": pd.Series(lines, dtype="object")})
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     lines = stored(
