@@ -104,12 +104,16 @@ def alike_lines(texts: DataFrame) -> DataFrame:
     def bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for hashes, lines in _new_lines(batches):
             if lines:
-                yield pd.DataFrame({"band": band_keys(lines).ravel(), "node": np.repeat(hashes, BANDS)})
-
-    # Within a band, each line is compared with the least one and with the one before it.
-    in_band = Window.partitionBy("band").orderBy("node")
+                keys = band_keys(lines)
+                yield pd.DataFrame(
+                    {"band": keys.ravel(), "next": np.roll(keys, -1, 1).ravel(), "node": np.repeat(hashes, BANDS)}
+                )
+
+    # Within a band, each line is compared with the least one and with the one before it. Lines
+    # that agree in the next band, too, stand together, so that groups which share a band don't mix.
+    in_band = Window.partitionBy("band").orderBy("next", "node")
     near = (
-        texts.mapInPandas(bands, "band bigint, node bigint")
+        texts.mapInPandas(bands, "band bigint, next bigint, node bigint")
         .withColumn("first", F.first("node").over(in_band))
         .withColumn("before", F.lag("node").over(in_band))
         .where("node <> first and node <> before")
