@@ -110,6 +110,14 @@ def _node(found: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(found.tobytes())).view("int64"))
 
 
+def _fingerprints(texts: pd.Series) -> np.ndarray:
+    """A hash of each text as it stands, far cheaper than that of its shingles."""
+    from xxhash import xxh3_64_intdigest
+
+    found = [xxh3_64_intdigest((text or "").encode("utf-8", "surrogatepass")) for text in texts]
+    return np.array(found, "uint64").view("int64")
+
+
 class CountTree:
     """An R-tree over points of counts, packed by splitting the widest coordinate."""
 
@@ -209,8 +217,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         known = WordHashes()
         for batch in batches:
             sets = [shingles(text, known) for text in batch["text"]]
-            out = pd.DataFrame({"doc": batch["doc"], "n": list(map(len, sets)), "node": list(map(_node, sets))})
-            yield out.astype({"doc": "Int64"})
+            out = {"doc": batch["doc"], "n": list(map(len, sets)), "node": list(map(_node, sets))}
+            yield pd.DataFrame(out | {"fingerprint": _fingerprints(batch["text"])}).astype({"doc": "Int64"})
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -224,7 +232,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
             if found:
                 yield pd.DataFrame({"key": np.concatenate(found).view("int64"), "node": np.concatenate(nodes)})
 
-    identified = stored(rows.mapInPandas(identify, "doc bigint, n bigint, node bigint"), "document-nodes")
+    identified = stored(rows.mapInPandas(identify, "doc bigint, n bigint, node bigint, fingerprint bigint"), "document-nodes")
     in_bucket = Window.partitionBy("key")
     buckets = stored(
         rows.select("text")
@@ -236,16 +244,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         .distinct(),
         "document-buckets",
     )
-    wanted = hash_bits(buckets, "node", FILTER_BITS)
+    # Of each set in a bucket, one text is read again.
+    in_buckets = buckets.select("node").distinct()
+    texts = identified.groupBy("node").agg(F.min("fingerprint").alias("fingerprint")).join(in_buckets, "node", "left_semi")
+    wanted = hash_bits(texts, "fingerprint", FILTER_BITS)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, seen = WordHashes(), set()
         for batch in batches:
             out = []
-            for text in batch["text"]:
+            for text in batch["text"][in_bits(wanted, _fingerprints(batch["text"]))]:
                 own = shingles(text, known)
                 node = _node(own)
-                if node not in seen and in_bits(wanted, np.array([node]))[0]:
+                if node not in seen:
                     seen.add(node)
                     point = np.bincount((_mixed(own) >> np.uint64(56)).astype("int64"), minlength=DIMENSIONS)
                     out.append((node, len(own), point.astype("<u4").tobytes(), own.tobytes()))
@@ -254,7 +265,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sets = stored(
         rows.select("text")
         .mapInPandas(describe, "node bigint, n bigint, point binary, shingles binary")
-        .join(buckets.select("node").distinct(), "node", "left_semi")
+        .join(in_buckets, "node", "left_semi")
         .dropDuplicates(["node"]),
         "document-sets",
     )
