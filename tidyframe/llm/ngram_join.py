@@ -201,7 +201,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
         return pd.Series([enough(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
 
+    # Sets are far larger than pairs. With the sizes of stored tables known, Spark sends few pairs
+    # to the sets instead of shuffling all sets, and only those of ``b`` are moved a second time.
+    pairs = stored(pairs, "document-pairs")
     one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    other = stored(other.join(pairs.select("b").distinct(), "b", "left_semi"), "document-partners")
     return pairs.join(one, "a").join(other, "b").where(alike("set_a", "set_b")).select("a", "b")
 
 
