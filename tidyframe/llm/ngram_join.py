@@ -286,10 +286,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     # Then the trees of buckets that still hold several groups; large ones in tiles.
     groups = components(links)
     labelled = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Documents that share several parts meet as often: of buckets with equal members, one is searched.
+    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members{k}") for k in range(2)]
     mixed = (
         labelled.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), *members)
         .where("low < high")
+        .groupBy("size", "members0", "members1")
+        .agg(F.min("key").alias("key"))
         .select("key", F.ceil(F.col("size") / TILE).alias("tiles"))
     )
     own_tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
