@@ -113,6 +113,31 @@ def test_repeated_lines(spark, docs, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_near_copies_meet_around_a_common_passage(spark):
+    import random
+
+    rng = random.Random(3)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefghij ") for _ in range(n)).replace("  ", "x").strip() + "."
+
+    lines = []
+    for _ in range(150):
+        own = letters(45)
+        lines += [(PROSE * 2)[:95].lower() + own, (PROSE * 2)[:95].lower() + own[:-12] + letters(8)]
+    found = line_dedup.alike_lines(spark.createDataFrame([(line,) for line in lines], "text string"))
+    group = {r.node: r.component for r in found.collect()}
+    nodes, bands = line_dedup.line_hashes(lines).tolist(), line_dedup.band_keys(lines)
+    alike = [
+        (i, j)
+        for i in range(len(lines))
+        for j in range(i)
+        if (bands[i] == bands[j]).any() and line_dedup.similarity(lines[i], lines[j]) >= line_dedup.SIMILARITY
+    ]
+    assert len(alike) > 100
+    assert [(i, j) for i, j in alike if group.get(nodes[i], i) != group.get(nodes[j], j)] == []
+
+
 def test_packing_is_a_round_trip(docs, empty):
     from tokenizers import Tokenizer
 

@@ -2,7 +2,8 @@
 
 Lines are compared by the character shingles they share. MinHash signatures, cut into
 bands, bring likely pairs together; their exact Jaccard similarity decides; union-find
-joins pairs to groups, of which the first line stays. A line is identified by a hash of
+joins pairs to groups, of which the first line stays. Most near copies are found by two
+comparisons a line; bands that then still hold several groups are searched completely. A line is identified by a hash of
 its content, so equal lines are one node however often they occur.
 """
 
@@ -15,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyframe.llm.buckets import by_tile, mixed_tiles, whole_tiles
 from tidyframe.llm.common import bind, hash_bits, in_bits, stored
 from tidyframe.llm.components import components
 
@@ -63,13 +65,43 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys.view("int64")
 
 
+def shingles(line: str) -> set[str]:
+    return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+
+
 def similarity(a: str, b: str) -> float:
     """The Jaccard similarity of two lines' sets of shingles."""
-    one, other = ({line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))} for line in (a, b))
+    one, other = shingles(a), shingles(b)
     shared = len(one & other)
     return shared / (len(one) + len(other) - shared)
 
 
+def links_between(groups: np.ndarray, lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Places of alike lines, enough of them to join all ``groups`` that hold a pair of alike lines.
+
+    Bit maps of the shingles bound what two lines can share; only pairs that pass are
+    compared exactly.
+    """
+    width = 1 << min(14, max(10, 2 + max(map(len, lines)).bit_length()))
+    sizes, maps = np.empty(len(lines), "int64"), np.empty((len(lines), width // 64), "uint64")
+    for i, line in enumerate(lines):
+        found = shingles(line)
+        marked = np.zeros(width, bool)
+        marked[np.fromiter(map(hash, found), "int64", len(found)) & (width - 1)] = True
+        sizes[i], maps[i] = len(found), np.packbits(marked).view("uint64")
+    # Shingles that share a bit with another of their line may be shared, too.
+    hidden = sizes - np.bitwise_count(maps).sum(1, dtype="int64")
+    groups = groups.copy()
+    for i in range(1, len(lines)):
+        others = np.flatnonzero(groups[:i] != groups[i])
+        shared = np.bitwise_count(maps[others] & maps[i]).sum(1, dtype="int64") + np.minimum(hidden[others], hidden[i])
+        near = (1 + SIMILARITY) * shared >= SIMILARITY * (sizes[others] + sizes[i]) - 1e-6
+        for j in others[near].tolist():
+            if groups[j] != groups[i] and similarity(lines[i], lines[j]) >= SIMILARITY:
+                yield i, j
+                groups[groups == groups[j]] = groups[i]
+
+
 def _new_lines(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Hashes and texts of the different lines of a task, some ten thousand at a time."""
     seen: set[int] = set()
@@ -109,15 +141,20 @@ def alike_lines(texts: DataFrame) -> DataFrame:
                     {"band": keys.ravel(), "next": np.roll(keys, -1, 1).ravel(), "node": np.repeat(hashes, BANDS)}
                 )
 
-    # Within a band, each line is compared with the least one and with the one before it. Lines
+    # First, each line of a band is compared with the least one and with the one before it. Lines
     # that agree in the next band, too, stand together, so that groups which share a band don't mix.
-    in_band = Window.partitionBy("band").orderBy("next", "node")
-    near = (
+    band, in_band = Window.partitionBy("band"), Window.partitionBy("band").orderBy("next", "node")
+    banded = stored(
         texts.mapInPandas(bands, "band bigint, next bigint, node bigint")
         .withColumn("first", F.first("node").over(in_band))
         .withColumn("before", F.lag("node").over(in_band))
-        .where("node <> first and node <> before")
+        .withColumn("least", F.min("node").over(band))
+        .withColumn("most", F.max("node").over(band))
+        .where("least < most")
+        .select("band", "node", "first", "before"),
+        "line-bands",
     )
+    near = banded.where("node <> first and node <> before")
     pairs = stored(
         near.select(F.col("node").alias("a"), F.explode(F.array("first", "before")).alias("b")).distinct(), "line-pairs"
     )
@@ -142,7 +179,20 @@ def alike_lines(texts: DataFrame) -> DataFrame:
         .join(lines.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
         .where(alike("line_a", "line_b"))
     )
-    return components(checked.select("a", "b"))
+    links = stored(checked.select("a", "b"), "line-links")
+
+    # Then the bands that still hold several groups; of up to three lines, all pairs were compared.
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, starts in whole_tiles(batches):
+            nodes, groups, found = rows["node"].to_numpy(), rows["component"].to_numpy(), set()
+            for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+                pairs = links_between(groups[start:end], rows["line"].iloc[start:end].tolist())
+                found.update((nodes[start + i], nodes[start + j]) for i, j in pairs)
+            yield pd.DataFrame(list(found), columns=["a", "b"])
+
+    members = mixed_tiles(banded.select(F.col("band").alias("key"), "node").distinct(), components(links), least=4)
+    rest = by_tile(members.join(lines, "node")).mapInPandas(search, "a bigint, b bigint")
+    return components(links.union(rest))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

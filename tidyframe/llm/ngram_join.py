@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyframe.llm.buckets import by_tile, mixed_tiles, whole_tiles
 from tidyframe.llm.common import Memo, hash_bits, in_bits, stored
 from tidyframe.llm.components import components
 
@@ -30,8 +31,6 @@ SHINGLE = 4
 PERCENT = 85
 #: Coordinates of a point, and points of a leaf.
 DIMENSIONS, LEAF = 256, 64
-#: Points of a bucket that one task compares with as many others.
-TILE = 2_000
 FILTER_BITS = 26
 
 
@@ -178,16 +177,8 @@ def _search_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {pair for start, end in zip(starts, ends, strict=True) for pair in pairs(*[c[start:end] for c in columns])}
         return pd.DataFrame(list(found), columns=["a", "b"])
 
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        ids = rows[["key", "tile", "other"]].to_numpy()
-        starts = np.concatenate([[0], np.flatnonzero((ids[1:] != ids[:-1]).any(1)) + 1])
-        if len(starts) > 1:
-            yield searched(rows.iloc[: starts[-1]], starts[:-1])
-        rest = rows.iloc[starts[-1] :]
-    if rest is not None and len(rest):
-        yield searched(rest, np.array([0]))
+    for rows, starts in whole_tiles(batches):
+        yield searched(rows, starts)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -285,28 +276,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     # Then the trees of buckets that still hold several groups; large ones in tiles.
     groups = components(links)
-    labelled = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # Documents that share several parts meet as often: of buckets with equal members, one is searched.
-    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members{k}") for k in range(2)]
-    mixed = (
-        labelled.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), *members)
-        .where("low < high")
-        .groupBy("size", "members0", "members1")
-        .agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("size") / TILE).alias("tiles"))
-    )
-    own_tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    tiled = (
-        labelled.join(mixed, "key")
-        .withColumn("own", own_tile)
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-        .select("key", F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("other"), "node", "component")
-    )
     near = (
-        tiled.join(sets.select("node", "n", "point"), "node")
-        .repartition("key", "tile", "other")
-        .sortWithinPartitions("key", "tile", "other")
+        by_tile(mixed_tiles(buckets, groups).join(sets.select("node", "n", "point"), "node"))
         .mapInPandas(_search_buckets, "a bigint, b bigint")
         .distinct()
     )
