@@ -91,7 +91,7 @@ def test_bucket_keys_miss_no_alike_pair():
     import numpy as np
 
     rng = random.Random(5)
-    for size in (7, 8, 12, 13, 20, 40, 77, 150, 400):
+    for size in (6, 7, 8, 12, 13, 20, 40, 77, 150, 400):
         for _ in range(60):
             whole = [rng.getrandbits(64) for _ in range(size)]
             gone = rng.randint(0, ngram_join.most_different(2 * size))
@@ -102,6 +102,13 @@ def test_bucket_keys_miss_no_alike_pair():
             assert len(np.intersect1d(a, b))
 
 
+def test_one_word_more_is_alike_from_six_shingles_on(spark):
+    words = [f"w{i}" for i in range(10)]
+    rows = [(1, " ".join(words[:9])), (2, " ".join(words)), (3, " ".join(words[1:9])), (4, "x " + " ".join(words[:8]))]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_repeated_lines(spark, docs, empty):
     near = PROSE.replace("dawn", "dusk") * 2
     rows = spark.createDataFrame([(1, PROSE * 2 + "\nNew."), (2, near + "\nOther."), (3, "new.\nLast."), (4, PROSE * 2)], "doc_id long, text string")

@@ -220,8 +220,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         for batch in batches:
             nodes, found = [], []
             for text in batch["text"]:
-                # Up to six shingles, only equal sets are alike.
-                if len(own := shingles(text, known)) > 6:
+                # A set too small to be like one with a shingle more is like equal sets only.
+                if 100 * len(own := shingles(text, known)) >= PERCENT * (len(own) + 1):
                     found.append(bucket_keys(own))
                     nodes.append(np.full(len(found[-1]), _node(own)))
             if found:
