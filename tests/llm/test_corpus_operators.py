@@ -210,6 +210,15 @@ def test_benchmark_questions_with_other_values(spark, docs, empty):
     assert decontamination.find_leaks(docs, asked).count() == decontamination.find_leaks(empty, asked).count() == 0
 
 
+def test_benchmark_questions_word_for_word(spark):
+    long = "Then Anna has 12 apples and gives 5 of them to Tom before she walks 3 km home to Anna"
+    asked = spark.createDataFrame([(1, long), (2, "What is 12 times 7?"), (3, "What do you call a young sheep?")], "item_id long, text string")
+    texts = ["See: " + long.upper(), "Exercise 4\nWhat is 12 times 7?", "Exercise 4\nWhat do you call a young sheep?", "What is 12 times 8?"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in decontamination.find_leaks(rows, asked).collect()}
+    assert found == {(0, 1, False), (1, 2, False), (2, 3, False)}
+
+
 def test_urls(spark):
     rows = [
         (1, "http://a.example.NET/en/1"), (2, "https://b.net"), (3, "https://b.net/?q"), (4, "http://x.example.com/de/7"),

@@ -3,7 +3,8 @@
 Texts are turned into templates: numbers, units after numbers and names become typed
 placeholders. Windows of template tokens are joined by their hash. A match counts only if
 the values behind the placeholders were replaced consistently: equal values of the
-question by equal values in the document, and different ones by different ones.
+question by equal values in the document, and different ones by different ones. Longer
+windows of the words as they stand, in any letter case, find what was copied word for word.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tidyframe.llm.common import Memo, hash_bits, in_bits
 #: Tokens of a window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 4
 #: Tokens of a question that a document must hold to count as a leak; a shorter question, whole.
+#: So many in a row are a leak by themselves.
 LEAKED_TOKENS = 13
 #: Words that are units when a number stands before them.
 UNITS = frozenset(
@@ -83,27 +85,36 @@ def hashes(tokens: np.ndarray, size: int) -> np.ndarray:
     return total.view("int64")
 
 
-def _windows(texts: DataFrame, sizes: list[int] | None, bits: np.ndarray | None) -> DataFrame:
-    """Windows of ``id`` and ``text``; without ``sizes``, a short text is one window."""
+def _windows(texts: DataFrame, sizes: list[tuple[bool, int]] | None, bits: np.ndarray | None) -> DataFrame:
+    """Windows of ``id`` and ``text``, of template tokens or ``literal``.
+
+    ``sizes`` holds pairs of ``literal`` and a size; without it, a short text is one window.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Tokens()
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                tokens, values = template(known.of(text or ""))
+                words = known.of(text or "")
+                tokens, values = template(words)
                 plain = np.concatenate([[0], np.cumsum(values == 0)])
-                for size in sizes or [min(WINDOW, max(1, len(tokens)))]:
-                    found = hashes(tokens, size)
-                    telling = plain[size:] - plain[: len(found)] >= min(PLAIN, size) if len(found) else []
-                    if bits is not None and len(found):
+                n = len(tokens)
+                for literal, size in sizes or [(False, min(WINDOW, max(1, n))), (True, min(LEAKED_TOKENS, max(1, n)))]:
+                    found = hashes(words >> 4 if literal else tokens, size)
+                    telling = np.full(len(found), True)
+                    if not literal and len(found):
+                        telling = plain[size:] - plain[: len(found)] >= min(PLAIN, size)
+                    if bits is not None:
                         telling &= in_bits(bits, found)
                     for i in np.flatnonzero(telling).tolist():
-                        out.append((key, int(found[i]), i, size, len(tokens), values[i : i + size]))
-            yield pd.DataFrame(out, columns=["id", "hash", "at", "size", "n_tokens", "slots"])
+                        out.append((key, literal, int(found[i]), i, size, n, [] if literal else values[i : i + size]))
+            yield pd.DataFrame(out, columns=["id", "literal", "hash", "at", "size", "n_tokens", "slots"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"id {kind}, hash bigint, at int, size int, n_tokens int, slots array<bigint>")
+    return texts.mapInPandas(
+        cut, f"id {kind}, literal boolean, hash bigint, at int, size int, n_tokens int, slots array<bigint>"
+    )
 
 
 def find_leaks(
@@ -125,19 +136,21 @@ def find_leaks(
     )
     # One bit per window hash, in a map of fixed size: only possible matches leave the scan.
     bits = hash_bits(asked, "hash", FILTER_BITS)
-    sizes = [r["size"] for r in asked.select("size").distinct().collect()]  # at most WINDOW numbers
-    held = _windows(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")), sizes or [WINDOW], bits)
+    # At most WINDOW and LEAKED_TOKENS pairs.
+    sizes = [(r["literal"], r["size"]) for r in asked.select("literal", "size").distinct().collect()]
+    held = _windows(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")), sizes or [(False, WINDOW)], bits)
 
     q = asked.select(
-        F.col("id").alias("question"), "hash", "size", F.col("at").alias("asked_at"), F.col("n_tokens").alias("asked_tokens"),
+        F.col("id").alias("question"), "literal", "hash", "size", F.col("at").alias("asked_at"), F.col("n_tokens").alias("asked_tokens"),
         F.col("slots").alias("asked_slots"),
     ).distinct()
-    matches = held.drop("n_tokens").join(q, ["hash", "size"])
+    matches = held.drop("n_tokens").join(q, ["literal", "hash", "size"])
+
     pairs = F.filter(F.arrays_zip("asked_slots", "slots"), lambda p: p["asked_slots"] != 0)
     # A copy is a run of windows that lie equally far apart in both texts: never longer than the question.
-    copies = matches.groupBy("id", "question", "asked_tokens", "size", (F.col("at") - F.col("asked_at")).alias("shift")).agg(
-        F.collect_set("asked_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
-    )
+    copies = matches.groupBy(
+        "id", "question", "asked_tokens", "literal", "size", (F.col("at") - F.col("asked_at")).alias("shift")
+    ).agg(F.collect_set("asked_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
 
     def different(name: str) -> Column:
         return F.size(F.array_distinct(F.transform("pairs", lambda p: p[name])))
