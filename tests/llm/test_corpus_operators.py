@@ -219,6 +219,19 @@ def test_benchmark_questions_word_for_word(spark):
     assert found == {(0, 1, False), (1, 2, False), (2, 3, False)}
 
 
+def test_one_inconsistent_value_costs_its_own_windows(spark):
+    question = (
+        "Then Tom packs 12 red apples into a small box and carries it over the old bridge to the market where"
+        " he sells 7 of them to a friendly baker and walks home along the river with Tom"
+    )
+    copy = question.replace("12", "30").replace("7", "9").replace("with Tom", "with Tim")
+    asked = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = spark.createDataFrame([(1, "So. " + copy)], "doc_id long, text string")
+    leak = decontamination.find_leaks(rows, asked).first()
+    assert leak.changed and decontamination.LEAKED_TOKENS <= leak.leaked_tokens < leak.asked_tokens
+    assert decontamination.misfits([(1, 5, 6), (4, 5, 6), (9, 5, 7), (12, 8, 8)]) == [9]
+
+
 def test_urls(spark):
     rows = [
         (1, "http://a.example.NET/en/1"), (2, "https://b.net"), (3, "https://b.net/?q"), (4, "http://x.example.com/de/7"),

@@ -10,6 +10,7 @@ windows of the words as they stand, in any letter case, find what was copied wor
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,6 +118,27 @@ def _windows(texts: DataFrame, sizes: list[tuple[bool, int]] | None, bits: np.nd
     )
 
 
+def misfits(slots: list[tuple[int, int, int]]) -> list[int]:
+    """Places whose value was replaced otherwise at least as often, or whose new value stands for another as often.
+
+    ``slots`` are a copy's places in the question, with the question's value and the document's.
+    """
+    often = Counter((asked, held) for _, asked, held in slots)
+    ways: dict[tuple[str, int], list[int]] = defaultdict(list)
+    for (asked, held), count in often.items():
+        ways["asked", asked].append(count)
+        ways["held", held].append(count)
+
+    def rules(count: int, others: list[int]) -> bool:
+        return count == max(others) and others.count(count) == 1
+
+    return [
+        at
+        for at, asked, held in slots
+        if not (rules(often[asked, held], ways["asked", asked]) and rules(often[asked, held], ways["held", held]))
+    ]
+
+
 def find_leaks(
     docs: DataFrame,
     questions: DataFrame,
@@ -129,7 +151,8 @@ def find_leaks(
 
     ``changed`` is true if no copy has all of the question's own values. NULL and empty
     texts hold and are nothing; repeated rows of a key count as one document or question.
-    A question of fewer tokens than a window must occur whole.
+    A question of fewer tokens than a window must occur whole. Where a copy replaces a value
+    in several ways, windows with the rarer ones don't count.
     """
     asked = _windows(
         questions.select(F.col(f"`{question_key}`").alias("id"), F.col(f"`{question_text}`").alias("text")), None, None
@@ -146,20 +169,27 @@ def find_leaks(
     ).distinct()
     matches = held.drop("n_tokens").join(q, ["literal", "hash", "size"])
 
-    pairs = F.filter(F.arrays_zip("asked_slots", "slots"), lambda p: p["asked_slots"] != 0)
+    def slot(pair: Column, k: Column) -> Column:
+        return F.struct((F.col("asked_at") + k).alias("at"), pair["asked_slots"].alias("asked"), pair["slots"].alias("held"))
+
+    slots = F.filter(F.transform(F.arrays_zip("asked_slots", "slots"), slot), lambda s: s["asked"] != 0)
     # A copy is a run of windows that lie equally far apart in both texts: never longer than the question.
     copies = matches.groupBy(
         "id", "question", "asked_tokens", "literal", "size", (F.col("at") - F.col("asked_at")).alias("shift")
-    ).agg(F.collect_set("asked_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    ).agg(F.collect_set("asked_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+
+    @F.pandas_udf("array<int>")
+    def misfits_of(at: pd.Series, asked: pd.Series, held: pd.Series) -> pd.Series:
+        return pd.Series([misfits(list(zip(*copy, strict=True))) for copy in zip(at, asked, held, strict=True)], dtype="object")
 
-    def different(name: str) -> Column:
-        return F.size(F.array_distinct(F.transform("pairs", lambda p: p[name])))
+    def fits(start: Column) -> Column:
+        return ~F.exists("misfits", lambda at: (at >= start) & (at < start + F.col("size")))
 
-    consistent = copies.where((different("asked_slots") == F.size("pairs")) & (different("slots") == F.size("pairs")))
-    tokens = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1)))
+    consistent = copies.withColumn("misfits", misfits_of("slots.at", "slots.asked", "slots.held"))
+    tokens = F.flatten(F.transform(F.filter("starts", fits), lambda s: F.sequence(s, s + F.col("size") - 1)))
     return (
         consistent.withColumn("token", F.explode(F.array_distinct(tokens)))
-        .withColumn("as_asked", F.forall("pairs", lambda p: p["asked_slots"] == p["slots"]))
+        .withColumn("as_asked", F.forall("slots", lambda s: s["asked"] == s["held"]))
         .groupBy("id", "question", "asked_tokens", "token")
         .agg(F.max("as_asked").alias("as_asked"))
         .groupBy("id", "question", "asked_tokens")
