@@ -26,7 +26,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps, of documents that share most of their shingles, the one with the smallest id."""
-    firsts = ngram_join.similar_documents(docs).where("component_id = doc_id").select("doc_id").distinct()
+    alike = ngram_join.similar_documents(docs, length=5, percent=80)
+    firsts = alike.where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(firsts, "doc_id", "left_semi")
 
 

@@ -85,7 +85,8 @@ def test_documents_alike(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
-def test_bucket_keys_miss_no_alike_pair():
+@pytest.mark.parametrize("percent", [85, 80])
+def test_bucket_keys_miss_no_alike_pair(percent):
     import random
 
     import numpy as np
@@ -94,11 +95,11 @@ def test_bucket_keys_miss_no_alike_pair():
     for size in (6, 7, 8, 12, 13, 20, 40, 77, 150, 400):
         for _ in range(60):
             whole = [rng.getrandbits(64) for _ in range(size)]
-            gone = rng.randint(0, ngram_join.most_different(2 * size))
+            gone = rng.randint(0, ngram_join.most_different(2 * size, percent))
             other = whole[: size - gone // 2] + [rng.getrandbits(64) for _ in range(gone - gone // 2)]
-            if 100 * (size - gone // 2) < 85 * (size + gone - gone // 2):
+            if 100 * (size - gone // 2) < percent * (size + gone - gone // 2):
                 continue
-            a, b = (ngram_join.bucket_keys(np.unique(np.array(x, "uint64"))) for x in (whole, other))
+            a, b = (ngram_join.bucket_keys(np.unique(np.array(x, "uint64")), percent) for x in (whole, other))
             assert len(np.intersect1d(a, b))
 
 

@@ -1,0 +1,12 @@
+"""Which documents the corpus pipeline passes on from step to step."""
+
+import corpus_pipeline
+
+WORDS = [f"w{i}" for i in range(360)]
+
+
+def test_near_copies_with_a_longer_end_go(spark):
+    rows = [(1, " ".join(WORDS[:300])), (2, " ".join(WORDS)), (3, "Another text.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

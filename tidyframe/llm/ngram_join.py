@@ -25,9 +25,9 @@ from tidyframe.llm.buckets import by_tile, mixed_tiles, whole_tiles
 from tidyframe.llm.common import Memo, hash_bits, in_bits, stored
 from tidyframe.llm.components import components
 
-#: Words of a shingle.
+#: Words of a shingle, where the caller names no other number.
 SHINGLE = 4
-#: Documents are alike if they share so many percent of their shingles.
+#: Documents are alike if they share so many percent of their shingles; also a default.
 PERCENT = 85
 #: Coordinates of a point, and points of a leaf.
 DIMENSIONS, LEAF = 256, 64
@@ -47,7 +47,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(text: str | None, known: WordHashes) -> np.ndarray:
+def shingles(text: str | None, known: WordHashes, length: int = SHINGLE) -> np.ndarray:
     """The different shingles of a text as sorted 64-bit hashes.
 
     Words stand between ASCII white space, A-Z lower-cased. Fewer words than a shingle
@@ -56,7 +56,7 @@ def shingles(text: str | None, known: WordHashes) -> np.ndarray:
     known.make_room()
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     codes = np.fromiter(map(known.__getitem__, words), "uint64", len(words))
-    size = min(SHINGLE, len(codes))
+    size = min(length, len(codes))
     if not size:
         return codes
     total = np.full(len(codes) - size + 1, size, "uint64")
@@ -82,7 +82,7 @@ def size_classes(n: int, percent: int = PERCENT) -> list[int]:
     return [top] + [top + top // 2] * ((top + 1) * percent <= 100 * n)
 
 
-def bucket_keys(found: np.ndarray) -> np.ndarray:
+def bucket_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of which any document alike to this one has at least one, too.
 
     In each class there are more parts than alike documents can differ in. Should too many
@@ -90,15 +90,15 @@ def bucket_keys(found: np.ndarray) -> np.ndarray:
     documents alike share one of these.
     """
     keys, n = [], len(found)
-    for top in size_classes(n):
-        parts = most_different(2 * top) * 11 // 10 + 1
+    for top in size_classes(n, percent):
+        parts = most_different(2 * top, percent) * 11 // 10 + 1
         part = _mixed(found + np.uint64(top)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         starts = np.flatnonzero(np.diff(part[order], prepend=np.uint64(parts)))
         sums = np.add.reduceat(_mixed(found[order]), starts)
         keys.append(_mixed(sums + _mixed(part[order][starts] + np.uint64(top << 32))))
-        if len(starts) <= most_different(n + min(top, 100 * n // PERCENT)):
-            prefix = n - -(-PERCENT * n // 100) + 1
+        if len(starts) <= most_different(n + min(top, 100 * n // percent), percent):
+            prefix = n - -(-percent * n // 100) + 1
             keys.append(_mixed(found[:prefix] ^ np.uint64(top)))
     return np.unique(np.concatenate(keys))
 
@@ -138,12 +138,12 @@ class CountTree:
         self.corners = np.maximum.reduceat(self.points, self.starts)
         self.least = np.minimum.reduceat(self.sizes, self.starts)
 
-    def search(self, point: np.ndarray, size: int) -> np.ndarray:
+    def search(self, point: np.ndarray, size: int, percent: int = PERCENT) -> np.ndarray:
         """Rows that may share enough shingles with a document of that point and size."""
 
         def may(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
             shared = np.minimum(points, point).sum(1, dtype="int64")
-            return (100 + PERCENT) * shared >= PERCENT * (sizes + size)
+            return (100 + percent) * shared >= percent * (sizes + size)
 
         opened = np.flatnonzero(may(self.corners, self.least))
         if not len(opened):
@@ -152,7 +152,7 @@ class CountTree:
         return self.rows[inside[may(self.points[inside], self.sizes[inside])]]
 
 
-def _search_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search_buckets(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Pairs of different groups that may be alike, from rows sorted by ``key``, ``tile`` and ``other``."""
 
     def pairs(labels: np.ndarray, nodes: np.ndarray, points: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -160,13 +160,13 @@ def _search_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             return
         if len(nodes) <= LEAF:  # a tree of one leaf
             shared = np.minimum(points[:, None], points).sum(2, dtype="int64")
-            near = (100 + PERCENT) * shared >= PERCENT * (sizes[:, None] + sizes)
+            near = (100 + percent) * shared >= percent * (sizes[:, None] + sizes)
             near &= (labels[:, None] != labels) & (nodes[:, None] > nodes)
             yield from ((nodes[i], nodes[j]) for i, j in np.argwhere(near))
             return
         tree = CountTree(points, sizes)
         for i in range(len(nodes)):
-            near = tree.search(points[i], sizes[i])
+            near = tree.search(points[i], sizes[i], percent)
             near = near[(labels[near] != labels[i]) & (nodes[near] < nodes[i])]
             yield from ((nodes[i], other) for other in nodes[near].tolist())
 
@@ -181,14 +181,14 @@ def _search_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield searched(rows, starts)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose documents are alike, by their whole sets of shingles."""
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         def enough(x: bytes, y: bytes) -> bool:
             shared = len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True))
-            return 100 * shared >= PERCENT * ((len(x) + len(y)) // 8 - shared)
+            return 100 * shared >= percent * ((len(x) + len(y)) // 8 - shared)
 
         return pd.Series([enough(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
 
@@ -200,9 +200,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(alike("set_a", "set_b")).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_documents(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = SHINGLE, percent: int = PERCENT
+) -> DataFrame:
     """Per document, how many shingles it has and the smallest key it is linked with.
 
+    Documents are linked if they share ``percent`` of their shingles of ``length`` words.
     Links are followed through other documents. A document without words is linked with
     nothing but itself; so is one without a key, of which there may be several.
     """
@@ -211,7 +214,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            sets = [shingles(text, known) for text in batch["text"]]
+            sets = [shingles(text, known, length) for text in batch["text"]]
             out = {"doc": batch["doc"], "n": list(map(len, sets)), "node": list(map(_node, sets))}
             yield pd.DataFrame(out | {"fingerprint": _fingerprints(batch["text"])}).astype({"doc": "Int64"})
 
@@ -221,8 +224,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
             nodes, found = [], []
             for text in batch["text"]:
                 # A set too small to be like one with a shingle more is like equal sets only.
-                if 100 * len(own := shingles(text, known)) >= PERCENT * (len(own) + 1):
-                    found.append(bucket_keys(own))
+                if 100 * len(own := shingles(text, known, length)) >= percent * (len(own) + 1):
+                    found.append(bucket_keys(own, percent))
                     nodes.append(np.full(len(found[-1]), _node(own)))
             if found:
                 yield pd.DataFrame({"key": np.concatenate(found).view("int64"), "node": np.concatenate(nodes)})
@@ -249,7 +252,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         for batch in batches:
             out = []
             for text in batch["text"][in_bits(wanted, _fingerprints(batch["text"]))]:
-                own = shingles(text, known)
+                own = shingles(text, known, length)
                 node = _node(own)
                 if node not in seen:
                     seen.add(node)
@@ -272,16 +275,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     centres = ranked.groupBy("key").agg(F.max(F.struct("company", "node")).alias("centre"))
     nearest = buckets.join(centres, "key").groupBy("node").agg(F.max("centre").alias("centre"))
     stars = nearest.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).where("a <> b")
-    links = stored(_linked(stars, sets), "document-links")
+    links = stored(_linked(stars, sets, percent), "document-links")
 
     # Then the trees of buckets that still hold several groups; large ones in tiles.
     groups = components(links)
     near = (
         by_tile(mixed_tiles(buckets, groups).join(sets.select("node", "n", "point"), "node"))
-        .mapInPandas(_search_buckets, "a bigint, b bigint")
+        .mapInPandas(lambda batches: _search_buckets(batches, percent), "a bigint, b bigint")
         .distinct()
     )
-    grouped = components(links.union(_linked(near, sets)))
+    grouped = components(links.union(_linked(near, sets, percent)))
 
     classes = identified.where("n > 0").join(grouped, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = classes.groupBy("class").agg(F.min("doc").alias("component_id"))
