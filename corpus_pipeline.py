@@ -9,6 +9,7 @@ and reads it again, so that a failure costs one step at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyframe.llm import decontamination, jobs, line_dedup, ngram_join, quality_rules
 from tidyframe.llm.common import stored
@@ -25,16 +26,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps, of documents that share most of their shingles, the one with the smallest id."""
+    """Keeps, of documents that share most of their shingles, the one with the smallest id.
+
+    Of rows with equal id and text, one stays. Documents without an id all stay.
+    """
     alike = ngram_join.similar_documents(docs, length=5, percent=80)
     firsts = alike.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    once = docs.join(firsts, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    return once.dropDuplicates(["doc_id", "_text"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a question of the benchmark."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    # By text, as a document may have no id.
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = decontamination.find_leaks(hashed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="_text")
+    return hashed.join(leaks.select("_text").distinct(), "_text", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

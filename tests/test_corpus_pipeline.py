@@ -10,3 +10,15 @@ def test_near_copies_with_a_longer_end_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_documents_without_id_stay_and_repeated_rows_go(spark, tmp_path):
+    leak = "How many apples does a farmer have left after selling seven of the twelve that grew on one tree?"
+    rows = [(None, "One text."), (None, "Other text."), (5, "Same."), (5, "Same."), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(["One text.", "Other text.", "Same.", leak])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == ["One text.", "Other text.", "Same."]
