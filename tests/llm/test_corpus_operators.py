@@ -77,6 +77,12 @@ def test_clean_prose_is_kept_and_menus_are_not(spark):
     assert [r.text for r in quality_rules.keep_good_documents(rows).collect()] == [PROSE + "\n" + other]
 
 
+def test_a_document_that_is_mostly_menu_goes(spark):
+    menu = [f"Home{i} | News{i} | Sport{i} | Help{i} | More{i}\n" for i in range(6)]
+    rows = spark.createDataFrame([(1, "".join(menu) + PROSE), (2, menu[0] + PROSE)], "doc_id long, text string")
+    assert [r.doc_id for r in quality_rules.keep_good_documents(rows).collect()] == [2]
+
+
 def test_documents_alike(docs, empty):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
     assert found[0] == (0, 0) and found[1] == (0, 1) and found[2] == (0, 2) and found[3] == (1, 3)

@@ -111,12 +111,16 @@ def judged(
     text: Column,
     min_words: int = 10,
     max_repeated_percent: int = 20,
-    max_lost_share: float = 0.8,
+    max_lost_share: float = 0.5,
 ) -> Column:
     """A struct with a text's counts, its cleaned text and whether the document is kept.
 
     NULL and empty texts hold no word and are rejected. Lines without a word are
     neither judged nor kept. The order of the remaining lines stays.
+
+    ``max_lost_share``: a document that loses more of its text is rejected. One half was
+    chosen on documents labelled good or bad: of those that lose more, none was good, while
+    a limit of about one third costs good ones.
     """
     source = F.coalesce(text, F.lit(""))
 
