@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import decontamination, lattice_lm, line_dedup, ngram_join, packing, quality_rules, site_quality
+from tidyframe.llm import (
+    decontamination,
+    lattice_lm,
+    line_dedup,
+    nearest_vectors,
+    ngram_join,
+    packing,
+    periodic_runs,
+    phrases,
+    quality_rules,
+    site_quality,
+)
 from tidyframe.llm import personal_data as personal_data_of
 
 
@@ -99,3 +110,31 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined("rules").cast("binary"), 256).alias("base_sha256"),
         joined("all").alias("spans"),
     )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its longest run, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.find_runs(docs)
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # The longest run; among equals the first, then the one with the smallest period.
+    best = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run")))
+    )["run"]
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"best.{c}") for c in ("start", "length", "period")],
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2000 phrases whose words most prefer each other's company."""
+    return phrases.frequent_phrases(_table(spark, folder, "documents"), count=2000)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
