@@ -17,8 +17,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,29 +30,42 @@ LONGEST = 5
 LEAST = 100
 FILTER_BITS = 26
 #: Bytes of text that a task looks at together.
-CHUNK = 4_000_000
+CHUNK = 1_500_000
 
 #: Ends a piece of text. This byte never occurs in UTF-8.
 END = b"\xff"
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Texts of one language, about ``CHUNK`` bytes at a time, as lower-cased words and piece ends."""
 
     def words(texts: list[bytes]) -> list[bytes]:
         return (END.join(texts) + END).replace(END, b" " + END + b" ").split()
 
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
+        langs = batch["lang"]
+        for lang in langs.unique():
             held, size = [], 0
-            for text in texts:
-                held.append(text.encode("utf-8", "surrogatepass").lower().translate(_ENDS))
+            for text in batch["text"].filter(pc.equal(langs, lang)).cast(pa.binary()):
+                held.append(text.as_py().lower().translate(_ENDS))
                 size += len(held[-1])
                 if size > CHUNK:
-                    yield lang, words(held)
+                    yield lang.as_py(), words(held)
                     held, size = [], 0
-            yield lang, words(held)
+            yield lang.as_py(), words(held)
+
+
+def _rows(n: np.ndarray | list[int], **columns: object) -> pa.RecordBatch:
+    """Rows of a count and other columns; a single text or None stands in every row."""
+    made = []
+    for column in columns.values():
+        if column is None or isinstance(column, str):
+            column = pa.repeat(pa.scalar(column, pa.string()), len(n))
+        elif isinstance(column, list):
+            column = pa.array(column, pa.binary()).cast(pa.string())
+        made.append(pa.array(column))
+    return pa.RecordBatch.from_arrays([*made, pa.array(n, pa.int64())], [*columns, "n"])
 
 
 def _pairs(lang: str, words: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -72,17 +85,17 @@ def _pairs(lang: str, words: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarra
 def _frequent_words_and_pairs(texts: DataFrame, least: int) -> DataFrame:
     """Frequent words, hashes of frequent pairs, and as the empty word the number of all words."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _chunks(batches):
             numbers, paired, hashes = _pairs(lang, words)
             found = numbers.value_counts()
             counts = {v: n for v, n in zip(found.field(0).to_pylist(), found.field(1).to_pylist(), strict=True) if v != END}
-            names = [word.decode("utf-8", "surrogatepass") for word in counts]
-            yield pd.DataFrame({"lang": lang, "word": ["", *names], "pair": 0, "n": [sum(counts.values()), *counts.values()]})
+            times = [sum(counts.values()), *counts.values()]
+            yield _rows(times, lang=lang, word=[b"", *counts], pair=np.zeros(len(times), "int64"))
             pairs, times = np.unique(hashes[paired], return_counts=True)
-            yield pd.DataFrame({"lang": None, "word": None, "pair": pairs, "n": times})
+            yield _rows(times, lang=None, word=None, pair=pairs)
 
-    counted = texts.mapInPandas(count, "lang string, word string, pair bigint, n bigint")
+    counted = texts.mapInArrow(count, "lang string, word string, pair bigint, n bigint")
     return counted.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -92,7 +105,7 @@ def _edges(texts: DataFrame, common: np.ndarray, longest: int) -> DataFrame:
     Pieces are also cut between two words whose pair is not among the ``common`` ones.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _chunks(batches):
             _, paired, hashes = _pairs(lang, words)
             paired &= in_bits(common, hashes)
@@ -103,11 +116,9 @@ def _edges(texts: DataFrame, common: np.ndarray, longest: int) -> DataFrame:
                 size += reaches
             at = np.flatnonzero(size > 1)
             found = Counter(b" ".join(words[i : i + n]) for i, n in zip(at.tolist(), size[at].tolist(), strict=True))
-            names = [phrase.decode("utf-8", "surrogatepass") for phrase in found]
-            if names:
-                yield pd.DataFrame({"lang": lang, "phrase": names, "n": list(found.values())})
+            yield _rows(list(found.values()), lang=lang, phrase=list(found))
 
-    counted = texts.mapInPandas(count, "lang string, phrase string, n bigint")
+    counted = texts.mapInArrow(count, "lang string, phrase string, n bigint")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
