@@ -156,3 +156,11 @@ def test_single_line_mode_refuses_a_value_with_a_line_break(spark, tmp_path):
     (tmp_path / "broken.csv").write_text('A,B\n1,"x\ny"\n')
     with pytest.raises(Exception):
         read_csv_strict(spark, str(tmp_path / "broken.csv"), multi_line=False).collect()
+
+
+def test_report_on_a_location_nobody_can_reach(spark):
+    # No file system goes by this scheme.
+    report = validation_report(spark, {"d": "nosuchstore://bucket/d"}, {}, ["d"])
+    assert {(r["check"], r["observed"], r["passed"]) for r in report.collect()} == {
+        ("supplied", 1, True), ("exists", None, False), ("readable", 0, False)
+    }

@@ -37,8 +37,8 @@ def test_key_text_keeps_leading_zeros(spark):
 
 
 def test_title_case_starts_words_only_after_spaces(spark):
-    values = ["O'NEIL", "SMITH-JONES", "price iii", " ana ", " ana", "ZOË", "de la cruz", None]
-    expected = ["O'neil", "Smith-jones", "Price Iii", "Ana", " ana", "Zoë", "De La Cruz", None]
+    values = ["O'NEIL", "SMITH-JONES", "price iii", " ana ", " ana", "ZOË", "de la cruz", "ǆx ßa", None]
+    expected = ["O'neil", "Smith-jones", "Price Iii", "Ana", " ana", "Zoë", "De La Cruz", "Ǆx SSa", None]
     assert one_column(spark, values, title_case) == expected
 
 

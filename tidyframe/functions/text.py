@@ -1,9 +1,10 @@
 """Text rules for names, keys and padding.
 
 Spark's ``trim`` removes only U+0020 spaces; tabs, line breaks and no-break
-spaces are data and stay. ``initcap`` lower-cases a value and upper-cases the
+spaces are data and stay. Title case lower-cases a value and upper-cases the
 first character and each character right after a U+0020 space, so ``O'NEIL``
-becomes ``O'neil`` and ``SMITH-JONES`` becomes ``Smith-jones``.
+becomes ``O'neil`` and ``SMITH-JONES`` becomes ``Smith-jones``. A character
+without an upper case of its own becomes several, as ``ß`` does.
 """
 
 from __future__ import annotations
@@ -28,8 +29,13 @@ def key_text(col: Column) -> Column:
 
 
 def title_case(col: Column) -> Column:
-    """Title-case a name part (a word starts only after a space), then trim spaces."""
-    return F.trim(F.initcap(col))
+    """Title-case a name part (a word starts only after a space), then trim spaces.
+
+    ``initcap`` gives letters like ``ǆ`` their title case instead, so it only serves
+    values whose words all start with ASCII characters.
+    """
+    words = F.transform(F.split(F.lower(col), " "), lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 2**31 - 1)))
+    return F.trim(F.when(col.rlike(r"(^| )[^\x00-\x7F]"), F.array_join(words, " ")).otherwise(F.initcap(col)))
 
 
 def display_name(last: Column, first: Column, middle: Column) -> Column:

@@ -14,18 +14,21 @@ from tidyframe.operators.columns import normalize_column_names, trim_strings
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
 from tidyframe.operators.casting import parse_dates, parse_doubles, parse_ints
 from tidyframe.operators.checks import enforce, gate_summary, not_null_report
-from tidyframe.plans import cleaning, merging, reports, snapshot
+from tidyframe.plans import cleaning, history, merging, people, recovery, reports, snapshot, terms
 from tidyframe.plans.specs import LICENSES, OWNERS
 from tidyframe.sources import api_log
 from tidyframe.sources.extracts import (
     LICENSE_EXTRACT,
+    NEXT_LICENSE_EXTRACT,
+    NEXT_OWNER_EXTRACT,
     extract_path,
+    read_extract,
     read_api_pages,
     read_licenses,
     read_owners,
 )
 from tidyframe.sources.parquet import read_parquet, write_parquet_overwrite
-from tidyframe.storage import new_location
+from tidyframe.storage import new_location, stored
 
 
 def _trimmed_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,5 +333,60 @@ def license_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """People whom several of an account's owner rows name in the latest day's extract."""
-    latest = read_parquet(spark, f"{folder}/owner_extract_next.parquet")
-    return reports.owner_name_variants(cleaning.clean_owners(latest))
+    return reports.owner_name_variants(cleaning.clean_owners(read_extract(spark, folder, NEXT_OWNER_EXTRACT)))
+
+
+# People and places behind the licenses.
+
+
+def common_owner_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts grouped by the people they have in common."""
+    return people.common_owner_groups(clean_owners(spark, folder))
+
+
+def licenses_after_revocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Later licenses of people who had one revoked under another account."""
+    return people.licenses_after_revocation(stored(license_owners(spark, folder), "license-owners"))
+
+
+def similar_owner_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Owner names that differ by one typing error."""
+    return people.similar_owner_names(clean_owners(spark, folder))
+
+
+def licensed_accounts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses and accounts in force on the first of each month, by community area."""
+    return terms.licensed_accounts_by_month(clean_licenses(spark, folder))
+
+
+def nearest_same_license(spark: SparkSession, folder: str, day: str = "2024-06-30") -> DataFrame:
+    """The nearest competitor of each license in force on a day."""
+    return terms.nearest_same_license(clean_licenses(spark, folder), day)
+
+
+def recover_lost_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses without an account number that their other terms tell, with their owners."""
+    recovered = recovery.recover_lost_licenses(read_licenses(spark, folder))
+    return merging.license_owners(recovered, clean_owners(spark, folder))
+
+
+# What changed between two days.
+
+
+def license_owner_history(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Every row of the merge over two days, with the runs that held it."""
+    target = base or new_location(spark, "history")
+    history.add_run(spark, target, 1, stored(license_owners(spark, folder), "license-owners"))
+    owners, licenses = (read_extract(spark, folder, name) for name in (NEXT_OWNER_EXTRACT, NEXT_LICENSE_EXTRACT))
+    merged = merging.license_owners(cleaning.clean_licenses(licenses), cleaning.clean_owners(owners))
+    history.add_run(spark, target, 2, stored(merged, "license-owners"))
+    return history.read_history(spark, target)
+
+
+def snapshot_changes(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """What the next day's run adds to and drops from the current snapshot, before it replaces it."""
+    target = base or new_location(spark, "published")
+    snapshot.publish_snapshot_atomic(spark, read_owners(spark, folder), read_licenses(spark, folder), target)
+    owners, licenses = (read_extract(spark, folder, name) for name in (NEXT_OWNER_EXTRACT, NEXT_LICENSE_EXTRACT))
+    _, staged = snapshot.stage_snapshot(spark, owners, licenses, target)
+    return snapshot.snapshot_changes(spark, snapshot.current_snapshot(spark, target), snapshot.locations(staged))

@@ -18,6 +18,7 @@ from tidyframe.functions.parsing import parse_date, parse_double, parse_int
 from tidyframe.functions.text import column
 from tidyframe.operators.columns import header_collisions, normalize_column_names, trim_strings
 from tidyframe.plans.cleaning import named_owners, typed_licenses
+from tidyframe.plans.people import NAMES, folded
 from tidyframe.plans.specs import LICENSES, TableSpec
 
 KEY = LICENSES.key
@@ -382,26 +383,14 @@ def owner_name_variants(owners: DataFrame, key: str = "account_number") -> DataF
     person's rows and ``spellings`` the different ways they are written. Rows without a
     first and last name name no person, rows without an account belong to none.
     """
-    names = {
-        "first_name": "owner_first_name",
-        "middle_initial": "owner_middle_initial",
-        "last_name": "owner_last_name",
-        "suffix": "suffix",
-    }
-
-    def folded(name: str) -> Column:
-        value = F.coalesce(column(names[name]), F.lit(""))
-        value = F.regexp_replace(value, r"\p{P}", "") if name == "middle_initial" else value
-        return F.lower(F.regexp_replace(value, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")).alias(name)
-
     people = owners.where(column(key).isNotNull()).select(
-        column(key), *map(folded, names), F.struct(*[column(c) for c in names.values()]).alias("spelling")
+        column(key), *map(folded, NAMES), F.struct(*[column(c) for c in NAMES.values()]).alias("spelling")
     )
     return (
         people.where("first_name <> '' or last_name <> ''")
-        .groupBy(key, *names, "spelling")
+        .groupBy(key, *NAMES, "spelling")
         .agg(F.count("*").alias("n"))
-        .groupBy(key, *names)
+        .groupBy(key, *NAMES)
         .agg(F.sum("n").alias("owner_rows"), F.count("*").alias("spellings"))
         .where("owner_rows >= 2")
     )

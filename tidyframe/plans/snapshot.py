@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.operators.checks import Contract, enforce, parquet_if_written, validation_report
+from tidyframe.functions.text import column
+from tidyframe.operators.rows import row_changes
 from tidyframe.plans import cleaning, merging
 from tidyframe.sources.csv import read_csv_inferred, read_csv_strict
 from tidyframe.sources.parquet import read_parquet, write_parquet_overwrite
@@ -103,24 +105,36 @@ def _manifest(base: str) -> str:
     return f"{base.rstrip('/')}/manifest"
 
 
-def publish_snapshot_atomic(
-    spark: SparkSession, raw_owners: DataFrame, raw_licenses: DataFrame, base: str
-) -> dict[str, str]:
-    """Write a run apart from the current snapshot, validate it, then make it current.
+def stage_snapshot(spark: SparkSession, raw_owners: DataFrame, raw_licenses: DataFrame, base: str) -> tuple[str, str]:
+    """Write and validate a run apart from the current snapshot; its run id and location.
 
-    The run's datasets go to ``base/runs/<run id>``. Only after every check
-    passes is one row appended to the manifest table ``base/manifest``; a failed
-    write or check raises before that, leaving the previous snapshot current.
+    The run's datasets go to ``base/runs/<run id>``. Readers don't see them before
+    :func:`make_current`; a failed write or check raises.
     """
     run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
     run_base = f"{base.rstrip('/')}/runs/{run_id}"
-    paths = write_snapshot(spark, raw_owners, raw_licenses, run_base)
-    enforce(validate_snapshot(spark, paths))
+    enforce(validate_snapshot(spark, write_snapshot(spark, raw_owners, raw_licenses, run_base)))
+    return run_id, run_base
+
+
+def make_current(spark: SparkSession, base: str, run_id: str, run_base: str) -> None:
+    """Let readers see a staged run: one row is appended to the manifest table ``base/manifest``."""
     entry = spark.createDataFrame(
         [(run_id, run_base)], "run_id string, location string"
     ).withColumn("published_at", F.current_timestamp())
     entry.write.mode("append").parquet(_manifest(base))
-    return paths
+
+
+def publish_snapshot_atomic(
+    spark: SparkSession, raw_owners: DataFrame, raw_licenses: DataFrame, base: str
+) -> dict[str, str]:
+    """Write a run apart from the current snapshot, validate it, then make it current.
+
+    A failed write or check raises before that, leaving the previous snapshot current.
+    """
+    run_id, run_base = stage_snapshot(spark, raw_owners, raw_licenses, base)
+    make_current(spark, base, run_id, run_base)
+    return locations(run_base)
 
 
 def current_snapshot(spark: SparkSession, base: str) -> dict[str, str] | None:
@@ -132,6 +146,23 @@ def current_snapshot(spark: SparkSession, base: str) -> dict[str, str] | None:
     return locations(latest[0]["location"]) if latest else None
 
 
+def snapshot_changes(spark: SparkSession, current: dict[str, str], staged: dict[str, str], key: str = "account_number") -> DataFrame:
+    """Clean license and owner rows that only one of two runs holds, for review before the new one becomes current.
+
+    ``change`` is 'dropped' for rows of the current run and 'added' for those of the staged
+    one; an altered row counts as both. Columns that a dataset lacks are NULL. Nothing that
+    either run wrote is changed.
+    """
+    parts = [
+        row_changes(read_parquet(spark, current[name]), read_parquet(spark, staged[name])).withColumn("dataset", F.lit(name))
+        for name in (LICENSES, OWNERS)
+    ]
+    changes = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    shared = [c for c in parts[0].columns if c in parts[1].columns and c not in (key, "dataset", "change")]
+    first = [key, "dataset", "change", *shared]
+    return changes.select(*first, *[column(c) for c in changes.columns if c not in first])
+
+
 def with_retries(run: Callable[[], T], retries: int = 3, delay_seconds: float = 60.0) -> T:
     """Run ``run``; after a failure wait ``delay_seconds`` and run it again, up to ``retries`` times.
 

@@ -4,6 +4,7 @@ independent engine (DuckDB) over the same tables registered as views.
 Each statement is a ``.sql`` file beside the code it describes, in
 ``tidyframe.plans``, ``tidyframe.sources`` or ``tidyframe.operators``. A
 statement may include another with ``@name@``; it is inlined as a subquery.
+``@next:name@`` includes it over the next day's extracts instead.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import re
 from importlib.resources import files
 
 PACKAGES = ("tidyframe.plans", "tidyframe.sources", "tidyframe.operators")
-_INCLUDE = re.compile(r"@([a-z_]+)@")
+_INCLUDE = re.compile(r"@(next:)?([a-z_]+)@")
+_EXTRACT = re.compile(r"\b(license|owner)_extract\b")
 
 
 def statement_text(name: str) -> str:
@@ -25,4 +27,10 @@ def statement_text(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The statement ``name`` with every included statement inlined."""
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), statement_text(name))
+
+
+    def included(found: re.Match) -> str:
+        text = reference_sql(found.group(2))
+        return _EXTRACT.sub(r"\1_extract_next", text) if found.group(1) else text
+
+    return _INCLUDE.sub(included, statement_text(name))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 LICENSE_EXTRACT = "license_extract"
 OWNER_EXTRACT = "owner_extract"
 API_PAGES = "api_pages"
+# The extracts of the day after.
+NEXT_LICENSE_EXTRACT = "license_extract_next"
+NEXT_OWNER_EXTRACT = "owner_extract_next"
 
 
 def extract_path(folder: str, name: str) -> str:

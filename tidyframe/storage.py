@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def new_location(spark: SparkSession, job: str) -> str:
     """A location no earlier call returned, for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{work_root(spark)}/tidyframe/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back.
+
+    Cuts the lineage: what follows reads the files, also after an executor is lost. Spark
+    knows how large a stored table is, so it sends a small one to the large one it is joined with.
+    """
+    path = new_location(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
