@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyframe.llm.buckets import by_tile, mixed_tiles, whole_tiles
+from tidyframe.llm.buckets import TILE, by_tile, mixed_tiles, whole_tiles
 from tidyframe.llm.common import Memo, hash_bits, in_bits, stored
-from tidyframe.llm.components import components
+from tidyframe.operators.components import components
 
 #: Words of a shingle, where the caller names no other number.
 SHINGLE = 4
@@ -182,22 +183,38 @@ def _search_buckets(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[p
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose documents are alike, by their whole sets of shingles."""
+    """The ``pairs`` whose documents are alike, by their whole sets of shingles.
 
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        def enough(x: bytes, y: bytes) -> bool:
-            shared = len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True))
-            return 100 * shared >= percent * ((len(x) + len(y)) // 8 - shared)
-
-        return pd.Series([enough(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
-
-    # Sets are far larger than pairs. With the sizes of stored tables known, Spark sends few pairs
-    # to the sets instead of shuffling all sets, and only those of ``b`` are moved a second time.
+    The set of each ``b`` goes ahead of those of its ``a``, and a task compares them as they
+    pass: every set moves once for each pair that needs it, and none is repeated for its
+    partners. A ``b`` with very many partners meets them in several parts.
+    """
     pairs = stored(pairs, "document-pairs")
-    one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    other = stored(other.join(pairs.select("b").distinct(), "b", "left_semi"), "document-partners")
-    return pairs.join(one, "a").join(other, "b").where(alike("set_a", "set_b")).select("a", "b")
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    part = F.pmod(F.xxhash64("a"), F.col("parts"))
+    partners = pairs.join(parts, "b").select("b", part.alias("part"), F.lit(1).alias("place"), F.col("a").alias("node"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    ahead = parts.select("b", every.alias("part"), F.lit(0).alias("place"), F.col("b").alias("node"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = np.empty(0, "uint64")
+        for batch in batches:
+            found = []
+            for b, place, a, packed in zip(batch["b"], batch["place"], batch["node"], batch["shingles"], strict=True):
+                own = np.frombuffer(packed, "<u8")
+                if place == 0:
+                    current = own
+                    continue
+                # Both are sorted: one search finds what they share.
+                at = np.minimum(np.searchsorted(current, own), len(current) - 1)
+                shared = int((current[at] == own).sum())
+                if 100 * shared >= percent * (len(own) + len(current) - shared):
+                    found.append((a, b))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    together = partners.union(ahead).join(sets.select("node", "shingles"), "node")
+    together = together.repartition("b", "part").sortWithinPartitions("b", "part", "place")
+    return together.select("b", "place", "node", "shingles").mapInPandas(compare, "a bigint, b bigint")
 
 
 def similar_documents(
@@ -260,13 +277,11 @@ def similar_documents(
                     out.append((node, len(own), point.astype("<u4").tobytes(), own.tobytes()))
             yield pd.DataFrame(out, columns=["node", "n", "point", "shingles"])
 
-    sets = stored(
-        rows.select("text")
-        .mapInPandas(describe, "node bigint, n bigint, point binary, shingles binary")
-        .join(in_buckets, "node", "left_semi")
-        .dropDuplicates(["node"]),
-        "document-sets",
-    )
+    # Kept by node, so that later joins on it don't move the sets again. What a lost executor
+    # held is described once more from its texts.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    described = rows.select("text").mapInPandas(describe, "node bigint, n bigint, point binary, shingles binary")
+    sets = described.repartition(spread, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
 
     # First, each document and the one that shares most with others in its buckets.
     sizes = buckets.groupBy("key").agg(F.count("*").alias("size"))
@@ -285,6 +300,7 @@ def similar_documents(
         .distinct()
     )
     grouped = components(links.union(_linked(near, sets, percent)))
+    sets.unpersist()
 
     classes = identified.where("n > 0").join(grouped, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = classes.groupBy("class").agg(F.min("doc").alias("component_id"))
