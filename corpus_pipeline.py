@@ -8,11 +8,11 @@ and reads it again, so that a failure costs one step at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.llm import decontamination, jobs, line_dedup, ngram_join, quality_rules
-from tidyframe.llm.common import stored
+from tidyframe.storage import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,23 +25,39 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return line_dedup.drop_repeated_lines(docs)
 
 
+def _without(docs: DataFrame, value: Column, listed: DataFrame) -> DataFrame:
+    """``docs`` but for those whose ``value`` the one column of ``listed`` holds.
+
+    The list is stored first. Spark then knows its size, and sends a short one to the
+    documents instead of moving all their texts.
+    """
+    listed = stored(listed.toDF("listed").distinct(), "dropped")
+    rows = docs.select(F.struct("*").alias("row"), value.alias("value"))
+    return rows.join(listed, F.col("value") == F.col("listed"), "left_anti").select("row.*")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps, of documents that share most of their shingles, the one with the smallest id.
 
     Of rows with equal id and text, one stays. Documents without an id all stay.
     """
     alike = ngram_join.similar_documents(docs, length=5, percent=80)
-    firsts = alike.where("component_id = doc_id").select("doc_id").distinct()
-    once = docs.join(firsts, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return once.dropDuplicates(["doc_id", "_text"]).select(docs.columns).union(docs.where("doc_id is null"))
+    later = alike.groupBy("doc_id").agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first")).where("not first")
+    kept = _without(docs, F.col("doc_id").cast("long"), later.select("doc_id"))
+
+    identity = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    repeated = kept.groupBy(identity.alias("identity")).count().where("count > 1 and identity is not null").select("identity")
+    repeated = stored(repeated, "repeated")
+    copies = kept.select(F.struct("*").alias("row"), identity.alias("identity")).join(repeated, "identity", "left_semi")
+    return _without(kept, identity, repeated).union(copies.dropDuplicates(["identity"]).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a question of the benchmark."""
     # By text, as a document may have no id.
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    leaks = decontamination.find_leaks(hashed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="_text")
-    return hashed.join(leaks.select("_text").distinct(), "_text", "left_anti").select(docs.columns)
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    leaks = decontamination.find_leaks(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="text_hash")
+    return _without(docs, F.xxhash64("text"), leaks.select("text_hash"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
