@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyframe.llm import (
     decontamination,
+    jobs,
     lattice_lm,
     line_dedup,
     ngram_join,
@@ -274,13 +275,64 @@ def test_preferences(spark):
     assert [found[i].usable for i in (1, 2, 3)] == [True, False, False]
 
 
+def _prior_weight(groups):
+    """Of (good, n, prior) per group: how many documents the priors weigh as much as."""
+    total = sum(n for _, n, _ in groups)
+    spread = [p * (1 - p) for _, _, p in groups]
+    scatter = sum(n * (good / n - p) ** 2 for good, n, p in groups)
+    between = max((scatter - sum(spread)) / total, 1e-6)
+    return max(sum(s * n for s, (_, n, _) in zip(spread, groups, strict=True)) / total / between - 1, 1.0)
+
+
 def test_sites_learn_from_labels(spark, empty):
-    good = [(i, PROSE * (2 + i % 3) + str(i), "good", "en") for i in range(40)]
-    bad = [(100 + i, "BUY!! NOW!! *** $$$ " * (5 + i % 7), "bad", "en") for i in range(40)]
-    docs = spark.createDataFrame([*good, *bad, (999, None, None, None)], "doc_id long, text string, source string, lang string")
-    labels = docs.where("doc_id % 2 = 0 and doc_id < 999").select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality"))
-    judged = site_quality.judge_sites(docs, labels)
-    assert judged.count() == 81
-    assert {r.doc_id for r in judged.where("doc_id < 999 and kept <> (doc_id < 100)").collect()} == set()
-    assert site_quality.judge_sites(empty, labels).count() == 0
-    assert judged.where("quality is null").count() == 0
+    # Made-up prose and spam on made-up hosts: two large ones, many of one page, and no page at all.
+    good = [(i, PROSE * (2 + i % 3) + str(i)) for i in range(40)]
+    bad = [(100 + i, "BUY!! NOW!! *** $$$ " * (5 + i % 7)) for i in range(40)]
+    docs = spark.createDataFrame([*good, *bad, (999, None), (998, "x" * 90_000), good[0]], "doc_id long, text string")
+    labels = docs.where("doc_id % 2 = 0 and doc_id < 900").select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality"))
+    urls = {i: f"https://{'Good' if i < 30 else f'small{i}'}.example/{'ab'[i % 2]}/{i}?q" for i in range(40)}
+    urls |= {100 + i: f"http://{'bad' if i < 30 else f'small{i}'}.example{'/c' if i % 3 else ''}#top" for i in range(35)}
+    pages = spark.createDataFrame([*urls.items(), (5, "https://zzz.example/"), (6, None), (7, "no address"), (None, "http://x/")], "doc_id long, url string")
+    judged = site_quality.judge_sites(docs.withColumn("site", F.lit("clash")), labels, pages).collect()
+    assert len(judged) == 83 and all(r.quality is not None for r in judged)
+    assert {r.doc_id for r in judged if r.doc_id < 900 and r.kept != (r.doc_id < 100)} == set()
+
+    places = {}
+    for doc, url in urls.items():
+        host, _, path = re.split(r"[?#]", url.split("://")[1])[0].partition("/")
+        places[doc] = host.lower(), path.split("/")[0]
+    evidence = [(r.doc_id, r.evidence) for r in judged]
+    overall = sum(p for _, p in evidence) / len(evidence)
+    sums = {}
+    for doc, p in evidence:
+        if doc in places:
+            for group in (places[doc][0], places[doc]):
+                before = sums.get(group, (0, 0))
+                sums[group] = before[0] + p, before[1] + 1
+    site_weight = _prior_weight([(*s, overall) for g, s in sums.items() if isinstance(g, str)])
+
+    def shrunk(good, n, prior, weight):
+        return (good + weight * prior) / (n + weight)
+
+    priors = {g: shrunk(*s, overall, site_weight) for g, s in sums.items() if isinstance(g, str)}
+    weight = _prior_weight([(*s, priors[g[0]]) for g, s in sums.items() if isinstance(g, tuple)])
+    for row in judged:
+        site = section = overall
+        if row.doc_id in places:
+            (good, n), (part, m) = sums[places[row.doc_id][0]], sums[places[row.doc_id]]
+            site = shrunk(good - row.evidence, n - 1, overall, site_weight)
+            section = shrunk(part - row.evidence, m - 1, site, weight)
+        assert (row.site_rate, row.section_rate) == (pytest.approx(site, abs=1e-9), pytest.approx(section, abs=1e-9))
+    assert site_quality.judge_sites(empty, labels, pages).count() == 0
+
+
+def test_spans_go_by_kind_then_start(spark, tmp_path):
+    # Made-up secrets and numbers.
+    text = 'password=9f3b2c71ad0e4455 and a@b.example\nnumber 4929-3813-3266-4295-11 then\ntoken = "8c1fd2e97b604a35ac11"'
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.spans for r in jobs.personal_data(spark, str(tmp_path)).collect()}
+    kinds = ["email", "ip", "card", "phone"]
+    spans = [span.split(":") for span in found[1].split(",")]
+    rules, others = [s for s in spans if s[0] in kinds], [s for s in spans if s[0] not in kinds]
+    assert spans == sorted(rules, key=lambda s: (kinds.index(s[0]), int(s[1]))) + sorted(others, key=lambda s: (s[0], int(s[1])))
+    assert len(others) >= 2 and found[2] == ""

@@ -90,8 +90,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its quality by its text and by its source and language there."""
-    return site_quality.judge_sites(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    """Per document, its quality by its text and by the site and section of the page that shows it.
+
+    The number in a page's path is that of its document.
+    """
+    number = F.expr("try_cast(regexp_extract(url, '/[a-z]+/([0-9]+)', 1) as bigint)")
+    pages = _table(spark, folder, "pages").select(number.alias("doc_id"), "url")
+    return site_quality.judge_sites(_table(spark, folder, "documents"), _table(spark, folder, "labels"), pages)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +109,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.withColumn("all", F.concat("rules", "model")).select(
+    # The model finds spans in text order; here they go by kind, then start.
+    return found.withColumn("all", F.concat("rules", F.array_sort("model"))).select(
         "doc_id",
         *map(number, personal_data_of.RULES),
         F.sha2(joined("rules").cast("binary"), 256).alias("base_sha256"),

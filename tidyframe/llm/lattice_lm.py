@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tidyframe.llm.common import stored
 
-#: Words whose values every task holds, about 20 MB.
-FREQUENT_WORDS = 100_000
+#: Words whose values every task holds, and the bytes of the longest: about 20 MB in all.
+FREQUENT_WORDS, FREQUENT_BYTES = 100_000, 64
 #: Different words a task gathers before it hands on their counts.
 GATHERED_WORDS = 300_000
 SPACE_MARK = "▁"
@@ -169,7 +169,7 @@ def score_documents(
     )
     frequent = {
         bytes(r["word"]): (r["known"], r["base"], r["lattice"])
-        for r in values.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+        for r in values.where(F.length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     }
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 

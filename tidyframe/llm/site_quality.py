@@ -1,15 +1,14 @@
 """Document quality from the text and from what else its site publishes.
 
-A classifier of the text gives each document's evidence. Sites, and sections within them,
-get posterior rates of good documents: the mean over their documents, shrunk towards the
-level above by as much as sites of that size scatter. A site with few documents is judged
-like any other one, a large one by itself. Evidence and section rate add up in log odds.
+A classifier of the text gives each document's evidence. Sites (hosts), and sections within
+them (the first part of the path), get posterior rates of good documents: the mean over their
+documents, shrunk towards the level above by as much as sites of that size scatter. A site
+with few documents is judged like any other one, a large one by itself. A document's own
+evidence is left out of these rates, and then adds up with that of its section in log odds.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -64,19 +63,21 @@ def _evidence(features: DataFrame, labels: DataFrame, training_rows: int) -> Dat
     return model.transform(features).withColumn("p", vector_to_array("probability")[1])
 
 
-def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
-    """``groups`` (``good``, ``n``) with ``rate``: their mean drawn towards ``prior``.
+def _prior_weight(groups: DataFrame, prior: Column) -> float:
+    """How many documents the ``prior`` of the ``groups`` (``good``, ``n``) weighs as much as.
 
-    The prior weighs as many documents as the scatter between groups, beyond what chance
-    gives groups of their size, asks for.
+    As many as the scatter between groups, beyond what chance gives groups of their size, asks for.
     """
     groups = groups.withColumn("prior", prior)
     spread = F.col("prior") * (1 - F.col("prior"))
     chance, scatter = F.sum(spread), F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - F.col("prior"), 2))
     between = F.greatest((scatter - chance) / F.sum("n"), F.lit(1e-6))
     weight = groups.agg(F.greatest(F.sum(spread * F.col("n")) / F.sum("n") / between - 1, F.lit(1.0)).alias("k")).first()["k"]
-    k = F.lit(float(weight or 1.0))
-    return groups.withColumn("rate", (F.col("good") + k * F.col("prior")) / (F.col("n") + k))
+    return float(weight or 1.0)
+
+
+def _shrunk(good: Column, n: Column, prior: Column, weight: float) -> Column:
+    return (good + weight * prior) / (n + weight)
 
 
 def _log_odds(p: Column) -> Column:
@@ -87,37 +88,47 @@ def _log_odds(p: Column) -> Column:
 def judge_sites(
     docs: DataFrame,
     labels: DataFrame,
-    site: str = "source",
-    section: str = "lang",
+    pages: DataFrame,
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
+    url: str = "url",
     training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """Per document: the classifier's ``evidence``, the rates of its site and section, ``quality`` and ``kept``.
 
-    ``labels`` has 1 for good and 0 for bad documents. A missing site or section is one of
-    its own. Repeated rows are judged each.
+    ``labels`` has 1 for good and 0 for bad documents, ``pages`` the addresses of documents;
+    of several, the first in order counts. Documents without an address, or whose site has no
+    other document, are judged by their own evidence, as the rates are then that of all
+    documents. Repeated rows are judged each.
     """
-    name = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(n) for c, n in ((site, "site"), (section, "section"))]
-    features = docs.select(F.col(f"`{key}`").alias("key"), *name, text_features(F.col(f"`{text}`")).alias("f"))
-    features = stored(features.select("key", "site", "section", "f.*"), "quality-features")
+    features = docs.select(F.col(f"`{key}`").alias("key"), text_features(F.col(f"`{text}`")).alias("f"))
+    features = stored(features.select("key", "f.*"), "quality-features")
     labelled = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").alias("label"))
-    judged = stored(
-        _evidence(features, labelled, training_rows).select("key", "site", "section", "p"), "quality-evidence"
-    )
+    evidence = _evidence(features, labelled, training_rows).select("key", "p")
+
+    parts = F.regexp_extract(F.lower("url"), "^[^:]*://([^/?#]+)", 1), F.regexp_extract("url", "^[^:]*://[^/?#]+/([^/?#]*)", 1)
+    addresses = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url")).groupBy("key").agg(F.min("url").alias("url"))
+    addresses = addresses.select("key", parts[0].alias("site"), parts[1].alias("section")).where("site <> ''")
+    judged = stored(evidence.join(addresses, "key", "left"), "quality-evidence")
 
-    sections = judged.groupBy("site", "section").agg(F.sum("p").alias("good"), F.count("*").alias("n"))
-    sites = sections.groupBy("site").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    # The few sites and sections are stored: with their size known, Spark sends them to the documents.
     overall = judged.agg(F.avg("p")).first()[0]
-    overall = 0.5 if overall is None else overall
-    site_rates = _shrunk(sites, F.lit(overall)).select("site", F.col("rate").alias("site_rate"))
-    rates = _shrunk(sections.join(site_rates, "site"), F.col("site_rate")).select(
-        "site", "section", "site_rate", F.col("rate").alias("section_rate")
-    )
-    odds = reduce(Column.__add__, [_log_odds(F.col("p")), _log_odds(F.col("section_rate")), -_log_odds(F.lit(overall))])
+    overall = F.lit(0.5 if overall is None else overall)
+    sections = judged.where("site is not null").groupBy("site", "section").agg(F.sum("p").alias("good"), F.count("*").alias("n"))
+    sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
+    sections = stored(sections.join(sites, "site"), "quality-sections")
+    site_weight = _prior_weight(sites.select(F.col("site_good").alias("good"), F.col("site_n").alias("n")), overall)
+    section_weight = _prior_weight(sections, _shrunk(F.col("site_good"), F.col("site_n"), overall, site_weight))
+
+    # Each without the document itself.
+    site_rate = _shrunk(F.col("site_good") - F.col("p"), F.col("site_n") - 1, overall, site_weight)
+    section_rate = _shrunk(F.col("good") - F.col("p"), F.col("n") - 1, F.col("site_rate"), section_weight)
+    odds = _log_odds(F.col("p")) + _log_odds(F.col("section_rate")) - _log_odds(overall)
     return (
-        judged.join(rates, ["site", "section"])
+        judged.join(sections, ["site", "section"], "left")
+        .withColumn("site_rate", F.coalesce(site_rate, overall))
+        .withColumn("section_rate", F.coalesce(section_rate, overall))
         .withColumn("quality", 1 / (1 + F.exp(-odds)))
         .select(
             F.col("key").alias(key),
