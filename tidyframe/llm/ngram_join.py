@@ -104,6 +104,17 @@ def bucket_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def _packed(found: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: two different ones agree in them once in 10^14 times."""
+    return found.astype("<u8").view("u1").reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    hashes = np.zeros((len(packed) // 6, 8), "u1")
+    hashes[:, 2:] = np.frombuffer(packed, "u1").reshape(-1, 6)
+    return hashes.view("<u8").ravel()
+
+
 def _node(found: np.ndarray) -> int:
     from xxhash import xxh3_64_intdigest
 
@@ -201,7 +212,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             found = []
             for b, place, a, packed in zip(batch["b"], batch["place"], batch["node"], batch["shingles"], strict=True):
-                own = np.frombuffer(packed, "<u8")
+                own = _unpacked(packed)
                 if place == 0:
                     current = own
                     continue
@@ -254,8 +265,9 @@ def similar_documents(
         .mapInPandas(keys, "key bigint, node bigint")
         .withColumn("least", F.min("node").over(in_bucket))
         .withColumn("most", F.max("node").over(in_bucket))
+        .withColumn("size", F.count("*").over(in_bucket))
         .where("least < most")
-        .select("key", "node")
+        .select("key", "node", "size")
         .distinct(),
         "document-buckets",
     )
@@ -274,7 +286,7 @@ def similar_documents(
                 if node not in seen:
                     seen.add(node)
                     point = np.bincount((_mixed(own) >> np.uint64(56)).astype("int64"), minlength=DIMENSIONS)
-                    out.append((node, len(own), point.astype("<u4").tobytes(), own.tobytes()))
+                    out.append((node, len(own), point.astype("<u4").tobytes(), _packed(own)))
             yield pd.DataFrame(out, columns=["node", "n", "point", "shingles"])
 
     # Kept by node, so that later joins on it don't move the sets again. What a lost executor
@@ -284,8 +296,8 @@ def similar_documents(
     sets = described.repartition(spread, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
 
     # First, each document and the one that shares most with others in its buckets.
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("size"))
-    company = buckets.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("company"))
+    company = buckets.groupBy("node").agg(F.sum("size").alias("company"))
+    buckets = buckets.select("key", "node")
     ranked = buckets.join(company, "node")
     centres = ranked.groupBy("key").agg(F.max(F.struct("company", "node")).alias("centre"))
     nearest = buckets.join(centres, "key").groupBy("node").agg(F.max("centre").alias("centre"))
