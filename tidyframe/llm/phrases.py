@@ -30,7 +30,7 @@ LONGEST = 5
 LEAST = 100
 FILTER_BITS = 26
 #: Bytes of text that a task looks at together.
-CHUNK = 1_500_000
+CHUNK = 500_000
 
 #: Ends a piece of text. This byte never occurs in UTF-8.
 END = b"\xff"
@@ -53,6 +53,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
                 if size > CHUNK:
                     yield lang.as_py(), words(held)
                     held, size = [], 0
+                    # Arrow keeps what it has freed, and many workers share a machine's memory.
+                    pa.default_memory_pool().release_unused()
             yield lang.as_py(), words(held)
 
 
