@@ -237,7 +237,6 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     where there is such a column, follows the new text.
     """
     gone = repeated_lines(docs, key, text).groupBy(F.col(key).alias("_doc")).agg(F.collect_set("line").alias("_gone"))
-    gone = stored(gone, "gone-lines")  # of a known size, so that a short list is sent to the texts, which then stay in place
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{key}`").alias("_key"))
     body = F.col("row").getField(text)
 
