@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 DATE_FORMAT = "MM/dd/yyyy"
 
+# A day as the API writes it: midnight, without a time zone.
+API_DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00[.]000\z"
+
 # Optional sign and ASCII digits; leading zeros allowed.
 INT_SHAPE = r"^[+-]?[0-9]+\z"
 
@@ -41,6 +44,11 @@ def parse_date(col: Column, fmt: str = DATE_FORMAT, shape: str = DATE_SHAPE) ->
     return F.when(col.rlike(shape), F.try_to_date(col, fmt))
 
 
+def parse_api_day(col: Column) -> Column:
+    """A date from ``yyyy-MM-ddT00:00:00.000`` that names a real day, else NULL."""
+    return F.when(col.rlike(API_DAY_SHAPE), F.substring(col, 1, 10).try_cast("date"))
+
+
 def parse_int(col: Column) -> Column:
     """A 32-bit int when the text is an optional sign and digits within range, else NULL."""
     return F.when(col.rlike(INT_SHAPE), col.try_cast("int"))

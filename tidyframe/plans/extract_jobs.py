@@ -14,10 +14,12 @@ from tidyframe.operators.columns import normalize_column_names, trim_strings
 from tidyframe.operators.rows import dedupe_rows, drop_null_keys
 from tidyframe.operators.casting import parse_dates, parse_doubles, parse_ints
 from tidyframe.operators.checks import enforce, gate_summary, not_null_report
-from tidyframe.plans import cleaning, history, merging, people, recovery, reports, snapshot, terms
+from tidyframe.plans import api_updates, cleaning, history, keyed_table, merging, people, recovery, reports, snapshot, terms
 from tidyframe.plans.specs import LICENSES, OWNERS
 from tidyframe.sources import api_log
 from tidyframe.sources.extracts import (
+    API_LICENSE_PAGES,
+    API_PAGES,
     LICENSE_EXTRACT,
     NEXT_LICENSE_EXTRACT,
     NEXT_OWNER_EXTRACT,
@@ -390,3 +392,18 @@ def snapshot_changes(spark: SparkSession, folder: str, base: str | None = None)
     owners, licenses = (read_extract(spark, folder, name) for name in (NEXT_OWNER_EXTRACT, NEXT_LICENSE_EXTRACT))
     _, staged = snapshot.stage_snapshot(spark, owners, licenses, target)
     return snapshot.snapshot_changes(spark, snapshot.current_snapshot(spark, target), snapshot.locations(staged))
+
+
+def update_licenses_from_api(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The stored clean licenses after what the API has delivered since the day's extract."""
+    target = base or new_location(spark, "current-licenses")
+    keyed_table.create(clean_licenses(spark, folder), target, "id")
+    delivered = api_updates.latest_license_records(read_extract(spark, folder, API_LICENSE_PAGES))
+    keyed_table.update(delivered, target, required=LICENSES.required)
+    return keyed_table.read(spark, target)
+
+
+def api_license_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Each license record the API delivered, with the owners it had last delivered by then."""
+    logs = {name: read_extract(spark, folder, name) for name in (API_PAGES, API_LICENSE_PAGES)}
+    return api_updates.owners_at_delivery(logs, logs[API_PAGES])

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 LICENSE_EXTRACT = "license_extract"
 OWNER_EXTRACT = "owner_extract"
 API_PAGES = "api_pages"
+# Responses of the licenses endpoint since the day's extracts.
+API_LICENSE_PAGES = "api_license_pages"
 # The extracts of the day after.
 NEXT_LICENSE_EXTRACT = "license_extract_next"
 NEXT_OWNER_EXTRACT = "owner_extract_next"
