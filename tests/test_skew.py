@@ -1,5 +1,7 @@
 """The merge survives one account holding a third of the license rows."""
 
+from pyspark.sql import functions as F
+
 from tidyframe.plans import cleaning, merging
 
 SKEW_SETTINGS = {
@@ -59,3 +61,21 @@ def test_hot_account_on_the_joined_side_is_split_too(spark):
     assert len(rows) == 2 * 2000 + 200 * 20 + 1
     assert sum(1 for r in rows if r.account_number == "no-license" and r.license_id is None) == 1
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_pairs_of_a_key_with_many_rows_on_both_sides_are_made_by_many_tasks(spark):
+    # Made-up rows: 300 licenses and 200 owners without an account number, which all match.
+    licenses = spark.createDataFrame([(f"l{i}", "") for i in range(300)] + [("m", "1"), ("n", None)], "id string, account_number string")
+    owners = spark.createDataFrame([("", f"t{i}") for i in range(200)] + [("1", "a"), ("2", "b"), (None, "c")], "account_number string, title string")
+    previous = {key: spark.conf.get(key, None) for key in SKEW_SETTINGS}
+    try:
+        for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
+            spark.conf.set(key, SKEW_SETTINGS[key])
+        for merge, alone in ((merging.license_owners(licenses, owners), 1), (merging.owner_licenses(owners, licenses), 2)):
+            counts = merge.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in counts) == 300 * 200 + 1 + alone
+            assert max(r["count"] for r in counts) < 300 * 200 / 2
+            assert merge.where("account_number = ''").distinct().count() == 300 * 200
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -8,6 +8,30 @@ from pyspark.sql import functions as F
 from tidyframe.functions.text import column
 
 
+#: A key with more rows than MANY on the repeated side is dealt out, a share for every PER_SHARE of them.
+MANY, PER_SHARE = 64, 16
+_SHARE, _SHARES = "__share", "__shares"
+
+
+def _in_shares(dealt: DataFrame, repeated: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a share number to join on as well, so that no task makes all pairs of one key.
+
+    Adaptive execution splits partitions by the bytes that they hold, not by the pairs that
+    come of them. So the rows of a key that ``repeated`` has many of are dealt into shares by
+    their content on one side and repeated for every share on the other. All other rows are in
+    share 0. Only keys with more than ``MANY`` rows are broadcast.
+    """
+    many = repeated.where(column(key).isNotNull()).groupBy(column(key)).agg(F.count("*").alias(_SHARES)).where(F.col(_SHARES) > MANY)
+    many = F.broadcast(many.withColumn(_SHARES, F.ceil(F.col(_SHARES) / PER_SHARE)))
+    content = F.xxhash64(*[column(c) for c in dealt.columns])
+    share = F.when(F.col(_SHARES).isNull(), F.lit(0)).otherwise(F.pmod(content, F.col(_SHARES)))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(_SHARES), F.lit(1)) - 1))
+    return (
+        dealt.join(many, key, "left").withColumn(_SHARE, share.cast("long")).drop(_SHARES),
+        repeated.join(many, key, "left").withColumn(_SHARE, each).drop(_SHARES),
+    )
+
+
 def left_join_on_key(left: DataFrame, right: DataFrame, key: str, split_right: bool = False) -> DataFrame:
     """Every left row paired with each right row of an equal key, or kept alone.
 
@@ -15,17 +39,18 @@ def left_join_on_key(left: DataFrame, right: DataFrame, key: str, split_right: b
     keys match nothing; '' matches ''. Nothing is deduplicated, so a key with m
     left and n right rows yields m * max(1, n) rows.
 
-    Adaptive execution splits a hot key's partition of an outer join only on the
-    preserved (left) side. When the right side may hold a hot key, pass
-    ``split_right=True``: the join then runs as an inner join, which can be split
-    on either side, plus the left rows whose key the right lacks (an anti join
-    against the right's distinct keys, one row per key). That reads the left side
-    twice, so use it when the left is the smaller side. Streams always use the
-    outer join.
+    The pairs of a key with many rows on both sides are made by many tasks: the left
+    side's rows are dealt out, and the right side's repeated. When the right side is
+    the larger one, pass ``split_right=True``, and it is the one dealt out. The join
+    then runs as an inner join, plus the left rows whose key the right lacks (an anti
+    join against the right's distinct keys, one row per key). That reads the left side
+    twice. Streams always use the outer join.
     """
     if left.isStreaming or not split_right:
-        return left.join(right, on=key, how="left")
-    matched = left.join(right, on=key, how="inner")
+        dealt, repeated = _in_shares(left, right, key)
+        return dealt.join(repeated, on=[key, _SHARE], how="left").drop(_SHARE)
+    dealt, repeated = _in_shares(right, left, key)
+    matched = repeated.join(dealt, on=[key, _SHARE], how="inner").drop(_SHARE)
     unmatched = left.join(right.select(key).distinct(), on=key, how="left_anti")
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
     return matched.unionByName(unmatched.select(*[column(c) for c in unmatched.columns], *missing))

@@ -15,8 +15,8 @@ def license_owners(licenses: DataFrame, owners: DataFrame, key: str = KEY, split
 
     Shared columns (``legal_name``) take the license's value, or the owner's when
     the license's is NULL. A license without owners keeps one row with NULL
-    owner columns. The result fans out and is not deduplicated. With stored
-    licenses, ``split_right=True`` lets an account of very many owners be split, too.
+    owner columns. The result fans out and is not deduplicated. ``split_right`` is as
+    for :func:`~tidyframe.operators.joins.left_join_on_key`.
     """
     return coalescing_merge(licenses, owners, key, split_right)
 
@@ -26,8 +26,8 @@ def owner_licenses(owners: DataFrame, licenses: DataFrame, key: str = KEY) -> Da
 
     A hot account's license rows are on the joined (not preserved) side here, so
     the join is split into an inner join and the ownerless-account rest, which
-    lets adaptive execution split the hot partition; the owners side, read twice,
-    is the small one.
+    lets a hot account's licenses be dealt to many tasks; the owners side, read
+    twice, is the small one.
     """
     return coalescing_merge(owners, licenses, key, split_right=True)
 
