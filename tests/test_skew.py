@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidyframe.plans import cleaning, merging
+from tidyframe.plans import cleaning, merging, reports
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,3 +79,20 @@ def test_pairs_of_a_key_with_many_rows_on_both_sides_are_made_by_many_tasks(spar
     finally:
         for key, value in previous.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_ownerless_licenses_of_a_hot_account_are_found_by_many_tasks(spark):
+    # Made-up rows: most licenses belong to one account, which has no owner.
+    licenses = spark.createDataFrame([(f"l{i}", "hot") for i in range(1000)] + [("m", "1"), ("n", None)], "id string, account_number string")
+    owners = spark.createDataFrame([("1", "a"), ("1", "b"), (None, "c")], "account_number string, title string")
+    previous = {key: spark.conf.get(key, None) for key in SKEW_SETTINGS}
+    try:
+        for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
+            spark.conf.set(key, SKEW_SETTINGS[key])
+        found = reports.ownerless_licenses(licenses, owners)
+        counts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(counts) == 1001 and max(counts) < 500
+        assert found.columns == licenses.columns
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
