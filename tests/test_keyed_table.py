@@ -57,3 +57,17 @@ def test_licenses_kept_current(spark, folder, request):
     path = request.getfixturevalue(folder)
     updated = extract_jobs.update_licenses_from_api(spark, path)
     assert assert_same_rows(updated, path, reference_sql("licenses_after_api_updates"))
+
+
+def test_updated_rows_move_once(spark):
+    held = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z"), (None, "n")], "id string, name string")
+    changes = spark.createDataFrame([("a", "new"), ("c", "added")], "id string, name string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        after = keyed_table._changed_rows(held, changes, "id", [])
+        plan = after._jdf.queryExecution().executedPlan().toString()
+        assert sorted(rows_of(after), key=str) == sorted([("a", "new"), ("b", "z"), (None, "n"), ("c", "added")], key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange" not in plan[plan.index("Union") : plan.index("SortMergeJoin")]

@@ -77,6 +77,24 @@ def read(spark: SparkSession, base: str) -> DataFrame:
     return _rows_in(spark, manifest, range(manifest[0]["total"]))
 
 
+def _changed_rows(held: DataFrame, changes: DataFrame, key: str, required: Iterable[str]) -> DataFrame:
+    """The rows of ``held`` after ``changes``; they move between machines once, to meet their changes."""
+    change = changes.select(column(key).alias("changed_key"), F.struct(*[column(c) for c in changes.columns]).alias("change"))
+    rows = held.select(column(key).alias("held_key"), F.struct(*[column(c) for c in held.columns]).alias("held"))
+
+    def updated(name: str) -> Column:
+        if name == key:  # as it was joined, so that equal rows are found where the join left them
+            return F.col("held_key")
+        return F.coalesce(F.col("change")[name], F.col("held")[name]) if name in changes.columns else F.col("held")[name]
+
+    changed = rows.join(change, F.col("held_key") == F.col("changed_key"), "left").select(*[updated(c).alias(c) for c in held.columns])
+    known = rows.select("held_key").distinct()
+    added = change.join(known, F.col("changed_key") == F.col("held_key"), "left_anti").select("change.*")
+    added = drop_null_keys(added, [key, *required])
+    # No added row equals a changed one, since its key is new.
+    return dedupe_rows(changed).unionByName(dedupe_rows(added), allowMissingColumns=True)
+
+
 def update(changes: DataFrame, base: str, required: Iterable[str] = ()) -> None:
     """Apply ``changes``, at most one row a key, to the table under ``base``.
 
@@ -94,18 +112,5 @@ def update(changes: DataFrame, base: str, required: Iterable[str] = ()) -> None:
     touched = sorted(row[0] for row in changes.select(_bucket(key, total)).distinct().collect())
     if not touched:
         return
-    held = _rows_in(spark, manifest, touched)
-
-    change = changes.select(column(key).alias("changed_key"), F.struct(*[column(c) for c in changes.columns]).alias("change"))
-    rows = held.select(column(key).alias("held_key"), F.struct(*[column(c) for c in held.columns]).alias("held"))
-    changed = rows.join(change, F.col("held_key") == F.col("changed_key"), "left").select(
-        *[
-            (F.coalesce(F.col("change")[c], F.col("held")[c]) if c in changes.columns else F.col("held")[c]).alias(c)
-            for c in held.columns
-        ]
-    )
-    known = rows.select("held_key").distinct()
-    added = change.join(known, F.col("changed_key") == F.col("held_key"), "left_anti").select("change.*")
-    added = drop_null_keys(added, [key, *required])
-    after = dedupe_rows(changed.unionByName(added, allowMissingColumns=True))
+    after = _changed_rows(_rows_in(spark, manifest, touched), changes, key, required)
     _add_version(after, base, manifest[0]["version"] + 1, touched, key, total)
