@@ -110,6 +110,6 @@ def test_nearest_of_the_extract(spark, sf001):
 
 def test_people_are_sought_without_the_pairs_of_rows_without_an_account(spark, sf001, monkeypatch):
     held = []
-    monkeypatch.setattr(extract_jobs, "stored", lambda df, job: held.append(df) or df)
-    extract_jobs.licenses_after_revocation(spark, sf001)
+    monkeypatch.setattr(jobs, "stored", lambda df, job: held.append(df) or df)
+    jobs.licenses_after_revocation(spark, sf001)
     assert held[0].where("account_number = ''").isEmpty() and not held[0].isEmpty()
