@@ -23,7 +23,7 @@ from tidyframe.plans.specs import LICENSES, TableSpec
 
 KEY = LICENSES.key
 #: Tasks among which the licenses of one account are dealt to look for its owners.
-SHARES = 16
+SHARES = 4
 
 
 def _count_by_key(df: DataFrame, name: str, key: str = KEY) -> DataFrame:
@@ -174,12 +174,12 @@ def conflicting_license_ids(licenses: DataFrame) -> DataFrame:
 def ownerless_licenses(licenses: DataFrame, owners: DataFrame, key: str = KEY) -> DataFrame:
     """Clean license rows whose account has no owner row.
 
-    An account's licenses are dealt to ``SHARES`` tasks by their content, and each task gets
+    An account's licenses are dealt to ``SHARES`` tasks by their record id, and each task gets
     the account of the owners, so that one with very many licenses isn't read by a single task.
     """
     shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
     owned = owners.select(key).distinct().withColumn("__share", shares)
-    dealt = licenses.withColumn("__share", F.pmod(F.xxhash64(*map(column, licenses.columns)), F.lit(SHARES)).cast("int"))
+    dealt = licenses.withColumn("__share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
     return dealt.join(owned, [key, "__share"], "left_anti").select(*map(column, licenses.columns))
 
 
