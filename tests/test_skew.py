@@ -81,6 +81,22 @@ def test_pairs_of_a_key_with_many_rows_on_both_sides_are_made_by_many_tasks(spar
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def test_pairs_are_spread_although_their_rows_are_few_bytes(spark):
+    # Made-up rows: 300 licenses and 200 owners without an account number, small enough for one task to read.
+    licenses = spark.createDataFrame([(f"l{i}", "") for i in range(300)] + [("m", "1")], "id string, account_number string")
+    owners = spark.createDataFrame([("", f"t{i}") for i in range(200)] + [("2", "b")], "account_number string, title string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(threshold)
+    try:
+        spark.conf.set(threshold, "-1")
+        for merge in (merging.license_owners(licenses, owners), merging.owner_licenses(owners, licenses)):
+            counts = [r["count"] for r in merge.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(counts) == 300 * 200 + 1
+            assert max(counts) < 300 * 200 / 2
+    finally:
+        spark.conf.set(threshold, previous)
+
+
 def test_ownerless_licenses_of_a_hot_account_are_found_by_many_tasks(spark):
     # Made-up rows: most licenses belong to one account, which has no owner.
     licenses = spark.createDataFrame([(f"l{i}", "hot") for i in range(1000)] + [("m", "1"), ("n", None)], "id string, account_number string")
