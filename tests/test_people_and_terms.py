@@ -99,6 +99,29 @@ def test_nearest_equals_all_distances(spark):
         assert row["nearest_license_id"] == other_id or apart > 0  # rounding may order equal distances otherwise
 
 
+def test_places_of_a_dense_town_meet_only_a_few_others(spark, monkeypatch):
+    # Invented places: 1,500 accounts with one kind of license within about two kilometres.
+    chosen = random.Random(3)
+    day = datetime.date(2024, 6, 30)
+    rows = [(str(i), i, "a", 41.9 + chosen.uniform(0, 0.02), -87.6 + chosen.uniform(0, 0.02), day, day) for i in range(1500)]
+    schema = "account_number string, license_id int, license_code string, latitude double, longitude double"
+    table = spark.createDataFrame(rows, f"{schema}, license_term_start_date date, license_term_expiration_date date")
+    met, store = [], terms.stored
+
+    def counted(df, job):
+        held = store(df, job)
+        if job == "near-licenses":
+            met.append(held.count())
+        return held
+
+    monkeypatch.setattr(terms, "stored", counted)
+    found = {row["license_id"]: row["distance_m"] for row in terms.nearest_same_license(table, "2024-06-30").collect()}
+    assert len(found) == len(rows) and sum(met) < 20 * len(rows)
+    for _, license_id, _, lat, lon, _, _ in rows[:50]:
+        least = min(_distance((lat, lon), (other[3], other[4])) for other in rows if other[1] != license_id)
+        assert found[license_id] == pytest.approx(least, abs=1e-5)
+
+
 def test_nearest_of_the_extract(spark, sf001):
     _, expected = duckdb_result(sf001, reference_sql("nearest_same_license"))
     found = {row["license_id"]: row for row in jobs.nearest_same_license(spark, sf001).collect()}

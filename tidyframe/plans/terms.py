@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ KEY = LICENSES.key
 START, END = "license_term_start_date", "license_term_expiration_date"
 #: Mean radius of the earth in metres.
 EARTH_RADIUS = 6_371_008.8
+#: What makes two licenses compete for one place.
+SPOT = ["kind", "lat", "lon"]
+#: How far places look for a rival, one after the other, as shares of the whole distance.
+SEARCH_SHARES = (1 / 16, 1 / 4, 1)
 
 
 def licensed_accounts_by_month(licenses: DataFrame, key: str = KEY, area: str = "community_area") -> DataFrame:
@@ -100,27 +105,12 @@ def _contenders(rows: DataFrame, group: list[str], order: list[str]) -> DataFram
     return last.select(*group, kept.alias("kept")).select(*group, "kept.*")
 
 
-def nearest_same_license(licenses: DataFrame, day: str, within_m: float = 1000.0, key: str = KEY) -> DataFrame:
-    """Per license in force on ``day``, the nearest one of the same kind and another account.
+def _rivals_within(places: DataFrame, offered: DataFrame, within_m: float) -> DataFrame:
+    """Each of ``places`` with its nearest rival of ``offered`` at most ``within_m`` away; others are left out.
 
     Places are dealt into cells at least ``within_m`` high and wide, so two near places lie in
-    the same cell or in neighbouring ones, also across the date line. Places meet only there,
-    and each brings a few licenses at most, so a crowded address costs no more than another.
-    Licenses without a kind, a real place or such a neighbour are left out. Of equally near
-    ones, the smallest license counts.
+    the same cell or in neighbouring ones, also across the date line, and meet only there.
     """
-    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    in_force = (F.col(START) <= F.lit(day).cast("date")) & (F.col(END) >= F.lit(day).cast("date"))
-    places = licenses.where(in_force & valid & F.col("license_code").isNotNull()).select(
-        F.col("license_code").alias("kind"),
-        F.col(key).alias("account"),
-        "license_id",
-        # 0.0 is added so that -0.0 and 0.0 are one place.
-        (F.col("latitude") + 0.0).alias("lat"),
-        (F.col("longitude") + 0.0).alias("lon"),
-    )
-    places = stored(places.distinct(), "license-places")
-
     # Rounding must not put near places two cells apart.
     height = math.degrees(within_m / EARTH_RADIUS) * 1.001
 
@@ -137,21 +127,49 @@ def nearest_same_license(licenses: DataFrame, day: str, within_m: float = 1000.0
     def cell(row: Column) -> Column:
         return F.least(F.floor((F.col("lon") + 180) / 360 * cells(row)), cells(row) - 1)
 
-    spot = ["kind", "lat", "lon"]
     row = F.col("row")
-    offered = _contenders(places, spot, ["license_id"]).withColumn("row", F.floor((F.col("lat") + 90) / height))
-    offered = offered.withColumn("cell", cell(row))
+    offered = offered.withColumn("row", F.floor((F.col("lat") + 90) / height)).withColumn("cell", cell(row))
     around = F.array_distinct(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.pmod(cell(row) + d, cells(row))))
-    asking = places.select(*spot).distinct().withColumn("row", F.floor((F.col("lat") + 90) / height))
+    asking = places.select(*SPOT).distinct().withColumn("row", F.floor((F.col("lat") + 90) / height))
     asking = asking.withColumn("row", F.explode(F.sequence(row - 1, row + 1))).withColumn("cell", F.explode(around))
     asking = asking.select("kind", "row", "cell", F.col("lat").alias("own_lat"), F.col("lon").alias("own_lon"))
 
     apart = distance_m(F.col("own_lat"), F.col("own_lon"), F.col("lat"), F.col("lon"))
     near = asking.join(offered, ["kind", "row", "cell"]).withColumn("distance_m", apart).where(F.col("distance_m") <= within_m)
     near = near.select("kind", F.col("own_lat").alias("lat"), F.col("own_lon").alias("lon"), "distance_m", "license_id", "account")
-    near = _contenders(stored(near, "near-licenses"), spot, ["distance_m", "license_id"])
+    near = _contenders(stored(near, "near-licenses"), SPOT, ["distance_m", "license_id"])
+
+    other = near.select(*SPOT, "distance_m", F.col("license_id").alias("nearest_license_id"), F.col("account").alias("nearest_account"))
+    rivals = places.join(other, SPOT).where("account <> nearest_account and license_id <> nearest_license_id")
+    return rivals.groupBy(*places.columns).agg(F.min(F.struct("distance_m", "nearest_license_id")).alias("nearest"))
+
 
-    other = near.select(*spot, "distance_m", F.col("license_id").alias("nearest_license_id"), F.col("account").alias("nearest_account"))
-    rivals = places.join(other, spot).where("account <> nearest_account and license_id <> nearest_license_id")
-    nearest = rivals.groupBy("license_id").agg(F.min(F.struct("distance_m", "nearest_license_id")).alias("nearest"))
+def nearest_same_license(licenses: DataFrame, day: str, within_m: float = 1000.0, key: str = KEY) -> DataFrame:
+    """Per license in force on ``day``, the nearest one of the same kind and another account.
+
+    Each place first looks for a rival close by, and only those that find none look four times
+    as far, up to ``within_m``. So a place meets a few others, however many lie within
+    ``within_m`` of it. Each place brings a few licenses at most, so a crowded address costs no
+    more than another. Licenses without a kind, a real place or such a neighbour are left out.
+    Of equally near ones, the smallest license counts.
+    """
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    in_force = (F.col(START) <= F.lit(day).cast("date")) & (F.col(END) >= F.lit(day).cast("date"))
+    places = licenses.where(in_force & valid & F.col("license_code").isNotNull()).select(
+        F.col("license_code").alias("kind"),
+        F.col(key).alias("account"),
+        "license_id",
+        # 0.0 is added so that -0.0 and 0.0 are one place.
+        (F.col("latitude") + 0.0).alias("lat"),
+        (F.col("longitude") + 0.0).alias("lon"),
+    )
+    places = stored(places.distinct(), "license-places")
+    offered = stored(_contenders(places, SPOT, ["license_id"]), "offered-licenses")
+
+    found = []
+    for share in SEARCH_SHARES:
+        if found:
+            places = places.join(found[-1], places.columns, "left_anti")
+        found.append(stored(_rivals_within(places, offered, within_m * share), "nearest-licenses"))
+    nearest = reduce(DataFrame.union, found).groupBy("license_id").agg(F.min("nearest").alias("nearest"))
     return nearest.select("license_id", "nearest.nearest_license_id", "nearest.distance_m")
