@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tidyframe.plans import cleaning, merging, reports
+from tidyframe.operators import joins
+from tidyframe.plans import cleaning, merging, reports, snapshot
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -97,6 +98,20 @@ def test_pairs_are_spread_although_their_rows_are_few_bytes(spark):
         spark.conf.set(threshold, previous)
 
 
+def test_publishing_gives_more_pairs_more_tasks(spark, tmp_path, monkeypatch):
+    # Made-up rows: 400 licenses and 400 owners without an account number, which all match.
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2000, raising=False)
+    licenses = spark.createDataFrame([(f"l{i}", str(i), "") for i in range(400)], "id string, license_id string, account_number string")
+    owners = spark.createDataFrame(
+        [("", f"T{i}", "JO", None) for i in range(400)],
+        "account_number string, owner_last_name string, owner_first_name string, owner_middle_initial string",
+    )
+    paths = snapshot.write_snapshot(spark, owners, licenses, str(tmp_path))
+    files = spark.read.parquet(paths[snapshot.MERGED]).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 400 * 400
+    assert max(r["count"] for r in files) < 400 * 400 / 10  # a share of all pairs that 8 shuffle partitions cannot reach
+
+
 def test_ownerless_licenses_of_a_hot_account_are_found_by_many_tasks(spark):
     # Made-up rows: most licenses belong to one account, which has no owner.
     licenses = spark.createDataFrame([(f"l{i}", "hot") for i in range(1000)] + [("m", "1"), ("n", None)], "id string, account_number string")

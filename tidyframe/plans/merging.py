@@ -10,15 +10,17 @@ from tidyframe.plans.specs import LICENSES
 KEY = LICENSES.key
 
 
-def license_owners(licenses: DataFrame, owners: DataFrame, key: str = KEY, split_right: bool = False) -> DataFrame:
+def license_owners(
+    licenses: DataFrame, owners: DataFrame, key: str = KEY, split_right: bool = False, tasks: int | None = None
+) -> DataFrame:
     """Every clean license row joined to each owner row of its account.
 
     Shared columns (``legal_name``) take the license's value, or the owner's when
     the license's is NULL. A license without owners keeps one row with NULL
-    owner columns. The result fans out and is not deduplicated. ``split_right`` is as
-    for :func:`~tidyframe.operators.joins.left_join_on_key`.
+    owner columns. The result fans out and is not deduplicated. ``split_right`` and
+    ``tasks`` are as for :func:`~tidyframe.operators.joins.left_join_on_key`.
     """
-    return coalescing_merge(licenses, owners, key, split_right)
+    return coalescing_merge(licenses, owners, key, split_right, tasks)
 
 
 def owner_licenses(owners: DataFrame, licenses: DataFrame, key: str = KEY) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tidyframe.operators.checks import Contract, enforce, parquet_if_written, validation_report
 from tidyframe.functions.text import column
+from tidyframe.operators.joins import pairing_tasks
 from tidyframe.operators.rows import row_changes
 from tidyframe.plans import cleaning, merging
 from tidyframe.sources.csv import read_csv_inferred, read_csv_strict
@@ -73,7 +74,8 @@ def write_snapshot(
     owners = cleaning.clean_owners(read_parquet(spark, paths[RAW_OWNERS]), strict_name=strict_name)
     licenses = cleaning.clean_licenses(read_parquet(spark, paths[RAW_LICENSES]))
     _write_together([(owners, paths[OWNERS]), (licenses, paths[LICENSES])])
-    merged = merging.license_owners(read_parquet(spark, paths[LICENSES]), read_parquet(spark, paths[OWNERS]))
+    licenses, owners = read_parquet(spark, paths[LICENSES]), read_parquet(spark, paths[OWNERS])
+    merged = merging.license_owners(licenses, owners, tasks=pairing_tasks(licenses, owners, merging.KEY))
     write_parquet_overwrite(merged, paths[MERGED])
     return paths
 
